@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.operators import profiles
-from cardpulse.sources.tables import read_table, table_path
+from cardpulse.operators import holidays, profiles, sequences
+from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path
 from cardpulse.sources.transactions import load_clean, read_raw
 
 
@@ -76,3 +76,24 @@ def amount_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.calendar_flags(transactions(spark, data_dir))
+
+
+# ------------------------------------------------------------ time and calendar
+def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.gap_stats(transactions(spark, data_dir))
+
+
+def recency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.recency_trend(transactions(spark, data_dir))
+
+
+def calendar(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
+    return calendar_in_table_order(side_table(spark, data_dir, "holiday_dates"))
+
+
+def holiday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holidays.holiday_profile(transactions(spark, data_dir), calendar(spark, data_dir))
+
+
+def holiday_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holidays.holiday_distance(transactions(spark, data_dir), calendar(spark, data_dir))

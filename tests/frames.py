@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import math
 
 import numpy as np
@@ -20,7 +21,9 @@ def _norm(v):
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, np.generic):
-        return v.item()
+        v = v.item()
+    if isinstance(v, (pd.Timestamp, _dt.date)):
+        return pd.Timestamp(v)
     return v
 
 
