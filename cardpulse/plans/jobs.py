@@ -11,9 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.operators import holidays, profiles, sequences
+from cardpulse.config import FeatureConfig
+from cardpulse.operators import categories, holidays, profiles, quality, sequences
+from cardpulse.session import run_dir
 from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path
-from cardpulse.sources.transactions import load_clean, read_raw
+from cardpulse.sources.transactions import (
+    assert_consistent, clean, load_clean, read_partitioned, read_raw, write_partitioned,
+)
+
+CONFIG = FeatureConfig()
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +103,69 @@ def holiday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return holidays.holiday_distance(transactions(spark, data_dir), calendar(spark, data_dir))
+
+
+# ------------------------------------------------------------------ categories
+def top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = CONFIG
+    return categories.top_codes_report(transactions(spark, data_dir), c.top_mcc_pivot,
+                                       c.top_mcc_detail, c.top_type_pivot)
+
+
+def fitted_codes(tx: DataFrame, config: FeatureConfig = CONFIG) -> dict[str, list[int]]:
+    """The frozen code lists: 'mcc' (pivot), 'mcc_detail' and 'tr'."""
+    mcc = categories.fit_top_codes(tx, "mcc_code", max(config.top_mcc_pivot, config.top_mcc_detail))
+    return {"mcc": mcc[:config.top_mcc_pivot], "mcc_detail": mcc[:config.top_mcc_detail],
+            "tr": categories.fit_top_codes(tx, "tr_type", config.top_type_pivot)}
+
+
+def mcc_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = transactions(spark, data_dir)
+    return categories.mcc_pivot(tx, fitted_codes(tx)["mcc"])
+
+
+def type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = transactions(spark, data_dir)
+    return categories.type_pivot(tx, fitted_codes(tx)["tr"])
+
+
+def mcc_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = transactions(spark, data_dir)
+    return categories.mcc_time_profile(tx, fitted_codes(tx)["mcc_detail"])
+
+
+def mcc_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = transactions(spark, data_dir)
+    return categories.mcc_depth(tx, fitted_codes(tx)["mcc_detail"])
+
+
+def category_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.category_entropy(transactions(spark, data_dir))
+
+
+def unseen_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.unseen_codes(transactions(spark, data_dir))
+
+
+def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.code_dictionary(raw_transactions(spark, data_dir))
+
+
+# --------------------------------------------------------- spine and quality
+def customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_labels(transactions(spark, data_dir))
+
+
+def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_transactions(spark, data_dir)
+    assert_consistent(raw)
+    return quality.input_quality_report(raw)
+
+
+def load_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Clean and validate the raw feed, write it partitioned by split, return the table."""
+    tx = transactions(spark, data_dir)
+    assert_consistent(tx)
+    out = out or run_dir(spark, "transactions")
+    write_partitioned(tx, out)
+    return read_partitioned(spark, out)
