@@ -10,9 +10,10 @@ write them under the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardpulse.config import FeatureConfig
-from cardpulse.operators import categories, holidays, profiles, quality, sequences
+from cardpulse.operators import categories, encoding, holidays, profiles, quality, sequences
 from cardpulse.session import run_dir
 from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path
 from cardpulse.sources.transactions import (
@@ -169,3 +170,38 @@ def load_transactions(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or run_dir(spark, "transactions")
     write_partitioned(tx, out)
     return read_partitioned(spark, out)
+
+
+# ------------------------------------------------------------ target encoding
+def train_folds(labels: DataFrame, config: FeatureConfig = CONFIG) -> DataFrame:
+    """(customer_id, gender, fold) of the training customers."""
+    train = labels.where(F.col("split") == "train").select("customer_id", "gender")
+    folds = encoding.customer_folds(train, config.n_folds, config.fold_seed)
+    return train.join(folds, "customer_id")
+
+
+def customer_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = quality.customer_labels(transactions(spark, data_dir))
+    return train_folds(labels).select("customer_id", "fold")
+
+
+def target_encoding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = transactions(spark, data_dir)
+    labels = quality.customer_labels(tx).where(F.col("split") == "train")
+    parts = [encoding.encoding_fit(tx, labels, code, CONFIG.smoothing).select(F.lit(d).alias("dict"), "*")
+             for d, code in (("mcc", "mcc_code"), ("tr", "tr_type"))]
+    return parts[0].unionByName(parts[1])
+
+
+def target_encoding_oof(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = transactions(spark, data_dir)
+    labels = quality.customer_labels(tx)
+    return encoding.target_encoding_oof(tx, labels, train_folds(labels), CONFIG.n_folds, CONFIG.smoothing)
+
+
+def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = transactions(spark, data_dir)
+    labels = quality.customer_labels(tx)
+    oof = encoding.target_encoding_oof(tx, labels, train_folds(labels), CONFIG.n_folds, CONFIG.smoothing)
+    scored = labels.where(F.col("split").isin("val", "test")).select("customer_id")
+    return scored.join(oof, "customer_id").select("customer_id", "mcc_code_te", "tr_type_te")
