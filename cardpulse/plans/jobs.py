@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.config import FeatureConfig
-from cardpulse.operators import categories, encoding, holidays, profiles, quality, sequences
-from cardpulse.session import run_dir
-from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path
+from cardpulse.operators import categories, encoding, holidays, profiles, quality, sequences, text
+from cardpulse.session import run_dir, stable_dir
+from cardpulse.sources.scores import input_key, materialize_scores
+from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path, vector_dimension
 from cardpulse.sources.transactions import (
     assert_consistent, clean, load_clean, read_partitioned, read_raw, write_partitioned,
 )
@@ -205,3 +206,42 @@ def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     oof = encoding.target_encoding_oof(tx, labels, train_folds(labels), CONFIG.n_folds, CONFIG.smoothing)
     scored = labels.where(F.col("split").isin("val", "test")).select("customer_id")
     return scored.join(oof, "customer_id").select("customer_id", "mcc_code_te", "tr_type_te")
+
+
+# ------------------------------------------------------------------ text affinity
+def anchor_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors = side_table(spark, data_dir, "word_vectors")
+    return text.anchor_centroids(side_table(spark, data_dir, "anchor_words"), vectors,
+                                 vector_dimension(vectors))
+
+
+def description_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors = side_table(spark, data_dir, "word_vectors")
+    dictionary = categories.code_dictionary(raw_transactions(spark, data_dir))
+    return text.description_vectors(dictionary, vectors, vector_dimension(vectors))
+
+
+def compute_code_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors = side_table(spark, data_dir, "word_vectors")
+    dim = vector_dimension(vectors)
+    centroids = text.collect_centroids(
+        text.anchor_centroids(side_table(spark, data_dir, "anchor_words"), vectors, dim))
+    dictionary = categories.code_dictionary(raw_transactions(spark, data_dir))
+    return text.code_scores(dictionary, text.description_vectors(dictionary, vectors, dim), centroids)
+
+
+def build_code_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Score tables of the folder's inputs, reused when already written."""
+    if path is None:
+        inputs = [raw_transactions(spark, data_dir), side_table(spark, data_dir, "word_vectors"),
+                  side_table(spark, data_dir, "anchor_words")]
+        path = stable_dir(spark, "code_scores", input_key(*inputs))
+    return materialize_scores(spark, path, lambda: compute_code_scores(spark, data_dir))
+
+
+def affinity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.affinity_profile(transactions(spark, data_dir), build_code_scores(spark, data_dir))
+
+
+def weighted_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.weighted_affinity(transactions(spark, data_dir), build_code_scores(spark, data_dir))

@@ -31,6 +31,11 @@ def _is_num(series: pd.Series) -> bool:
     return pd.api.types.is_numeric_dtype(series) and not pd.api.types.is_bool_dtype(series)
 
 
+def _is_vector(series: pd.Series) -> bool:
+    first = next((v for v in series if v is not None), None)
+    return isinstance(first, (list, tuple, np.ndarray))
+
+
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
                         rtol: float = 1e-9, atol: float = 1e-9, check_columns: bool = True):
     if check_columns:
@@ -50,6 +55,14 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list
                 i = int(np.argmin(close))
                 raise AssertionError(f"column {c}: {int((~close).sum())} mismatches, "
                                      f"first at {a.loc[i, keys].to_dict() if keys else i}: {av[i]} vs {ev[i]}")
+        elif _is_vector(a[c]):
+            for i, (x, y) in enumerate(zip(a[c], e[c])):
+                if x is None or y is None:
+                    assert x is None and y is None, f"column {c} row {i}: {x!r} vs {y!r}"
+                    continue
+                x, y = np.asarray(x, dtype=float), np.asarray(y, dtype=float)
+                assert x.shape == y.shape and np.allclose(x, y, rtol=rtol, atol=atol), \
+                    f"column {c} row {i}: vectors differ"
         else:
             av = [_norm(x) for x in a[c]]
             ev = [_norm(x) for x in e[c]]
