@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.config import FeatureConfig
-from cardpulse.operators import categories, encoding, holidays, profiles, quality, sequences, text
+from cardpulse.operators import (
+    categories, encoding, evaluation, holidays, profiles, quality, runlog, selection, sequences, text,
+)
+from cardpulse.plans import export
 from cardpulse.session import run_dir, stable_dir
 from cardpulse.sources.scores import input_key, materialize_scores
 from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path, vector_dimension
@@ -245,3 +248,74 @@ def affinity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.weighted_affinity(transactions(spark, data_dir), build_code_scores(spark, data_dir))
+
+
+# ------------------------------------------------------------------ evaluation
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return side_table(spark, data_dir, "model_scores")
+
+
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.customer_labels(transactions(spark, data_dir))
+
+
+def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.ensemble_predict(model_scores(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.blended_auc(model_scores(spark, data_dir), labels(spark, data_dir))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = evaluation.scored_customers(model_scores(spark, data_dir), labels(spark, data_dir))
+    return evaluation.classification_metrics(scored)
+
+
+def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.model_auc(model_scores(spark, data_dir), labels(spark, data_dir))
+
+
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.holdout_report(model_scores(spark, data_dir), labels(spark, data_dir))
+
+
+# ------------------------------------------------------------ feature selection
+def holiday_names(spark: SparkSession, data_dir: str) -> list[str]:
+    return [n for n, _, _ in calendar(spark, data_dir)]
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.top_features(side_table(spark, data_dir, "feature_importance"), 200)
+
+
+def feature_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    chosen = selection.top_features(side_table(spark, data_dir, "feature_importance"), 200)
+    return selection.feature_group_counts(chosen, holiday_names(spark, data_dir))
+
+
+def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    codes = fitted_codes(transactions(spark, data_dir))
+    entries = selection.catalog(codes["mcc"], codes["mcc_detail"], codes["tr"], holiday_names(spark, data_dir))
+    return selection.catalog_frame(spark, entries)
+
+
+# --------------------------------------------------------------------- run log
+def upsert_run_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The log with one live record per branch, written as a new table version."""
+    latest = runlog.latest_records(side_table(spark, data_dir, "run_records"))
+    out = out or run_dir(spark, "run_log")
+    latest.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select(*runlog.RUN_COLUMNS)
+
+
+def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runlog.leaderboard(side_table(spark, data_dir, "run_records"))
+
+
+# ---------------------------------------------------------------------- export
+def export_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Test rows with their customer's blended prediction, written as a header CSV folder."""
+    raw = raw_transactions(spark, data_dir)
+    out = out or stable_dir(spark, "test_predictions", input_key(raw, model_scores(spark, data_dir)))
+    return export.export_predictions(spark, raw, model_scores(spark, data_dir), out)

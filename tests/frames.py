@@ -14,10 +14,14 @@ def to_pandas(df) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, np.generic):
@@ -33,7 +37,9 @@ def _is_num(series: pd.Series) -> bool:
 
 def _is_vector(series: pd.Series) -> bool:
     first = next((v for v in series if v is not None), None)
-    return isinstance(first, (list, tuple, np.ndarray))
+    if not isinstance(first, (list, tuple, np.ndarray)) or len(first) == 0:
+        return False
+    return isinstance(first[0], (int, float, np.number)) and not isinstance(first[0], bool)
 
 
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
