@@ -12,7 +12,7 @@ per-code tables are bounded by the code domain and broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.operators.profiles import ENTITY
@@ -69,58 +69,52 @@ def encoding_fit(tx: DataFrame, labels: DataFrame, code: str, smoothing: float =
                     .alias("encoding"))
 
 
-def fold_priors(train_folds: DataFrame, k: int) -> dict[int, float]:
-    """Prior of each out-of-fold map (key f) and of the all-training map (key -1)."""
-    rows = train_folds.groupBy("fold").agg(F.count(F.lit(1)).alias("c"),
-                                           F.sum(F.col("gender").cast("double")).alias("g")).collect()
-    per = {int(r["fold"]): (r["c"], r["g"]) for r in rows}
-    c_all = sum(v[0] for v in per.values())
-    g_all = sum(v[1] for v in per.values())
-    if c_all == 0:
-        raise ValueError("no training customers to fit an encoding on")
-    out = {ALL_TRAIN: g_all / c_all}
-    for f in range(k):
-        c_f, g_f = per.get(f, (0, 0.0))
-        out[f] = (g_all - g_f) / (c_all - c_f) if c_all > c_f else out[ALL_TRAIN]
-    return out
-
-
-def _lookup(values: dict[int, float], key: Column) -> Column:
-    expr = None
-    for k, v in values.items():
-        expr = (F.when(key == k, F.lit(v)) if expr is None else expr.when(key == k, F.lit(v)))
-    return expr
+def fold_priors(train_folds: DataFrame, k: int) -> DataFrame:
+    """(fold_key, prior): the prior of each out-of-fold map and of the all-training map (-1).
 
-
-def oof_maps(grain: DataFrame, code: str, train_folds: DataFrame, k: int, priors: dict[int, float],
-             smoothing: float = 20.0, max_codes: int = 100_000) -> DataFrame:
+    Built lazily from a per-fold table of k rows, so planning runs no job.
+    """
+    per = train_folds.groupBy("fold").agg(F.count(F.lit(1)).alias("c"),
+                                          F.sum(F.col("gender").cast("double")).alias("g"))
+    grid = (per.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("fold", F.struct("c", "g")))).alias("m"),
+                              F.sum("c").alias("C"), F.sum("g").alias("G"))
+            .select("m", "C", "G", F.explode(F.array(*[F.lit(f) for f in [ALL_TRAIN, *range(k)]])).alias("fold_key")))
+    own_c = F.coalesce(F.col("m")[F.col("fold_key")]["c"], F.lit(0))
+    own_g = F.coalesce(F.col("m")[F.col("fold_key")]["g"], F.lit(0.0))
+    rest = F.when(F.col("fold_key") == ALL_TRAIN, F.col("G") / F.col("C")).otherwise(
+        F.when(F.col("C") > own_c, (F.col("G") - own_g) / (F.col("C") - own_c)).otherwise(F.col("G") / F.col("C")))
+    return grid.select("fold_key", rest.alias("prior"))
+
+
+def oof_maps(grain: DataFrame, code: str, train_folds: DataFrame, k: int, priors: DataFrame,
+             smoothing: float = 20.0) -> DataFrame:
     """(code, fold_key, enc): the map of every out-of-fold set and of all training customers."""
     by_fold = (grain.join(train_folds.select(ENTITY, "fold"), ENTITY)
                .groupBy(code, "fold").agg(F.sum("n").alias("nf"), F.sum("label_sum").alias("sf")))
     totals = by_fold.groupBy(code).agg(F.sum("nf").alias("N"), F.sum("sf").alias("S"))
     keys = F.explode(F.array(*[F.lit(f) for f in list(range(k)) + [ALL_TRAIN]])).alias("fold")
-    grid = totals.select(code, "N", "S", keys).join(by_fold, [code, "fold"], "left")
+    grid = (totals.select(code, "N", "S", keys).join(by_fold, [code, "fold"], "left")
+            .withColumnRenamed("fold", "fold_key").join(F.broadcast(priors), "fold_key"))
     nf, sf = F.coalesce(F.col("nf"), F.lit(0)), F.coalesce(F.col("sf"), F.lit(0))
-    own = F.col("fold") != ALL_TRAIN
+    own = F.col("fold_key") != ALL_TRAIN
     n_out = F.col("N") - F.when(own, nf).otherwise(F.lit(0))
     s_out = F.col("S") - F.when(own, sf).otherwise(F.lit(0))
-    enc = (s_out + F.lit(smoothing) * _lookup(priors, F.col("fold"))) / (n_out + F.lit(smoothing))
-    maps = grid.select(code, F.col("fold").alias("fold_key"), enc.alias("enc"))
-    return maps
+    enc = (s_out + F.lit(smoothing) * F.col("prior")) / (n_out + F.lit(smoothing))
+    return grid.select(code, "fold_key", enc.alias("enc"))
 
 
 def encode_customers(grain: DataFrame, code: str, fold_keys: DataFrame, maps: DataFrame,
-                     priors: dict[int, float], name: str) -> DataFrame:
+                     priors: DataFrame, name: str) -> DataFrame:
     """Mean over each customer's rows of their map's encoding of the row's code.
 
     ``fold_keys`` gives (customer_id, fold_key); a code missing from the map takes
     that map's prior.
     """
-    g = grain.join(fold_keys, ENTITY)
+    g = grain.join(fold_keys, ENTITY).join(F.broadcast(priors), "fold_key")
     # The map has at most (folds + 1) rows per code, a bound fixed by the code domain.
     e = g.join(F.broadcast(maps), [code, "fold_key"], "left")
-    enc = F.coalesce(F.col("enc"), _lookup(priors, F.col("fold_key")))
-    return (e.groupBy(ENTITY).agg((F.sum(F.col("n") * enc) / F.sum("n")).alias(name)))
+    enc = F.coalesce(F.col("enc"), F.col("prior"))
+    return e.groupBy(ENTITY).agg((F.sum(F.col("n") * enc) / F.sum("n")).alias(name))
 
 
 def fold_keys(labels: DataFrame, train_folds: DataFrame) -> DataFrame:

@@ -62,12 +62,23 @@ class Family:
         return list(self.outputs)
 
 
-def merge_aggs(families: Iterable[Family]) -> list[Column]:
+def merged_aggs(families: Iterable[Family]) -> dict[str, Column]:
     merged: dict[str, Column] = {}
     for fam in families:
         for k, v in fam.aggs.items():
             merged.setdefault(k, v)
-    return [v.alias(k) for k, v in merged.items()]
+    return merged
+
+
+def merge_aggs(families: Iterable[Family]) -> list[Column]:
+    return [v.alias(k) for k, v in merged_aggs(families).items()]
+
+
+def is_buffer_aggregate(c: Column) -> bool:
+    """Aggregates that keep an object buffer (exact quantiles, sets) and so run
+    outside code generation."""
+    text = str(c).lower()
+    return any(f in text for f in ("percentile", "collect_set", "collect_list", "min_by", "max_by"))
 
 
 def run_families(df: DataFrame, families: list[Family], key: str | list[str] = ENTITY) -> DataFrame:
@@ -144,9 +155,11 @@ def code_diversity_family() -> Family:
 # ---------------------------------------------------------------- time profile
 def time_profile_family() -> Family:
     h = F.col("hour")
+    # Months of year as a 12-bit mask: an exact distinct count that stays a
+    # plain (code-generated) aggregate.
     aggs = {"_h_mean": F.avg(h), "_h_std": F.stddev_samp(h),
             "_wknd": _share(F.col("is_weekend")),
-            "_months": F.size(F.collect_set("month"))}
+            "_months": F.expr("bit_count(bit_or(shiftleft(1, month)))")}
     for part in ("morning", "afternoon", "evening", "night"):
         aggs[f"_{part}"] = _share(F.col("day_part") == part)
     out = {"hour_mean": _fill(F.col("_h_mean")), "hour_std": _fill(F.col("_h_std")),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions import is_blank_text, parse_time
@@ -10,20 +10,39 @@ from cardpulse.functions import is_blank_text, parse_time
 ENTITY = "customer_id"
 
 
+# The splits of the feed; any other value is rejected.
+SPLITS = ["train", "val", "test"]
+
+
+def split_code(split) -> Column:
+    """0, 1, 2 for train, val, test; an unknown split fails the job."""
+    s = F.col(split) if isinstance(split, str) else split
+    expr = F.when(s == SPLITS[0], F.lit(0))
+    for i, name in enumerate(SPLITS[1:], start=1):
+        expr = expr.when(s == name, F.lit(i))
+    return expr.otherwise(F.raise_error(F.concat(F.lit("unknown split "), F.coalesce(s, F.lit("NULL")))))
+
+
+def split_name(code: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(x) for x in SPLITS]), code + 1)
+
+
 def customer_labels(tx: DataFrame) -> DataFrame:
     """One row per customer with label, split and row count.
 
     A customer with two labels or two splits makes the job fail when it runs.
+    Splits are aggregated as small integers so that the aggregate keeps
+    fixed-width buffers and runs as a hash aggregate with map-side combining.
     """
     g = tx.groupBy(ENTITY).agg(
         F.min("gender").alias("g_lo"), F.max("gender").alias("g_hi"),
-        F.min("split").alias("s_lo"), F.max("split").alias("s_hi"),
+        F.min(split_code("split")).alias("s_lo"), F.max(split_code("split")).alias("s_hi"),
         F.count(F.lit(1)).alias("n_rows"))
     bad = (F.col("g_lo") != F.col("g_hi")) | (F.col("s_lo") != F.col("s_hi"))
     msg = F.concat(F.lit("customer "), F.col(ENTITY).cast("string"), F.lit(" has conflicting label or split"))
     return g.select(ENTITY,
                     F.when(bad, F.raise_error(msg)).otherwise(F.col("g_lo")).cast("int").alias("gender"),
-                    F.col("s_lo").alias("split"), F.col("n_rows").cast("bigint"))
+                    split_name(F.col("s_lo")).alias("split"), F.col("n_rows").cast("bigint"))
 
 
 def input_quality_report(raw: DataFrame) -> DataFrame:

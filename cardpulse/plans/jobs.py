@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.config import FeatureConfig
+from cardpulse.config import FeatureConfig, TrainConfig
 from cardpulse.operators import (
     categories, encoding, evaluation, holidays, profiles, quality, runlog, selection, sequences, text,
 )
-from cardpulse.plans import export
+from cardpulse.plans import export, feature_matrix, train_score, training
 from cardpulse.session import run_dir, stable_dir
 from cardpulse.sources.scores import input_key, materialize_scores
 from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path, vector_dimension
 from cardpulse.sources.transactions import (
-    assert_consistent, clean, load_clean, read_partitioned, read_raw, write_partitioned,
+    assert_consistent, clean, read_partitioned, read_raw, spread, stage, write_partitioned,
 )
 
 CONFIG = FeatureConfig()
@@ -29,11 +29,17 @@ CONFIG = FeatureConfig()
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transactions of the folder's raw feed."""
-    return load_clean(spark, table_path(data_dir, "card_tx"))
+    return clean(raw_transactions(spark, data_dir))
+
+
+def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned transactions written once under the shared folder and read back."""
+    return stage(transactions(spark, data_dir), run_dir(spark, "staged_transactions"))
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, table_path(data_dir, "card_tx"))
+    """The raw feed, spread over the session's cores when the scan cannot split it."""
+    return spread(read_raw(spark, table_path(data_dir, "card_tx")))
 
 
 def side_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -319,3 +325,119 @@ def export_predictions(spark: SparkSession, data_dir: str, out: str | None = Non
     raw = raw_transactions(spark, data_dir)
     out = out or stable_dir(spark, "test_predictions", input_key(raw, model_scores(spark, data_dir)))
     return export.export_predictions(spark, raw, model_scores(spark, data_dir), out)
+
+
+# ------------------------------------------------------------- feature matrix
+def feature_inputs(spark: SparkSession, data_dir: str, config: FeatureConfig = CONFIG):
+    """Staged cleaned rows, code scores and the schema fitted on the training split."""
+    tx = staged_transactions(spark, data_dir)
+    scores = build_code_scores(spark, data_dir)
+    schema = feature_matrix.fit_schema(tx, calendar(spark, data_dir), config)
+    return tx, scores, schema
+
+
+def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx, scores, schema = feature_inputs(spark, data_dir)
+    return feature_matrix.feature_matrix(tx, scores, schema, CONFIG)
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature blocks aligned to every customer, before catalogue ordering."""
+    tx, scores, schema = feature_inputs(spark, data_dir)
+    spine, blocks = feature_matrix.feature_blocks(tx, scores, schema, CONFIG)
+    return feature_matrix.assemble(spine, blocks)
+
+
+def select_features(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
+    """The matrix projected onto the k most important of its features, in ranked order."""
+    tx, scores, schema = feature_inputs(spark, data_dir)
+    matrix = feature_matrix.feature_matrix(tx, scores, schema, CONFIG)
+    known = spark.createDataFrame([(n,) for n in schema.names], "feature string")
+    imp = side_table(spark, data_dir, "feature_importance").join(F.broadcast(known), "feature")
+    names = [r["feature"] for r in selection.top_features(imp, k).orderBy("rank").collect()]
+    return selection.select_features(matrix, names)
+
+
+# ------------------------------------------------------------------ training
+TRAIN = TrainConfig()
+
+
+def materialized_matrix(spark: SparkSession, data_dir: str, out_dir: str):
+    tx, scores, schema = feature_inputs(spark, data_dir)
+    m = feature_matrix.feature_matrix(tx, scores, schema, CONFIG)
+    return train_score.materialize(m, f"{out_dir}/feature_matrix"), schema
+
+
+def probe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probe's tree budget: best validation iteration and the loss curve."""
+    out = run_dir(spark, "probe")
+    matrix, schema = materialized_matrix(spark, data_dir, out)
+    p = training.fit_probe(matrix, schema.names, TRAIN)
+    return spark.createDataFrame([(len(p.model.trees), p.best_iteration, p.budget, [float(x) for x in p.curve])],
+                                 "trees int, best_iteration int, budget int, val_log_loss array<double>")
+
+
+def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate feature with the number of probe-model splits using it, ranked."""
+    out = run_dir(spark, "split_importance")
+    matrix, schema = materialized_matrix(spark, data_dir, out)
+    p = training.fit_probe(matrix, schema.names, TRAIN)
+    imp = training.split_importance(spark, p.model, schema.names, f"{out}/probe_model")
+    return selection.top_features(imp, len(schema.names))
+
+
+def _ensemble_run(spark: SparkSession, data_dir: str, job: str):
+    out = run_dir(spark, job)
+    matrix, schema = materialized_matrix(spark, data_dir, out)
+    outputs = train_score.train_and_score(spark, matrix, schema, out, TRAIN)
+    return out, matrix, schema, outputs
+
+
+def fold_ensemble_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fold model: held-out customers, tree budget and feature count."""
+    _, _, _, o = _ensemble_run(spark, data_dir, "fold_ensemble")
+    held = o.held_out.groupBy("fold").agg(F.count(F.lit(1)).alias("held_out_customers"))
+    return held.select(F.col("fold").cast("int"), F.col("held_out_customers").cast("bigint"),
+                       F.lit(o.ensemble.budget).alias("trees"), F.lit(len(o.selected)).alias("n_features"))
+
+
+def fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of each fold model on its own held-out customers."""
+    _, _, _, o = _ensemble_run(spark, data_dir, "fold_auc")
+    a = evaluation.roc_auc(o.held_out, "proba", "gender", by=["fold"])
+    return a.select(F.col("fold").cast("int"), F.round(F.col("auc"), 4).alias("auc"), "positives", "negatives")
+
+
+def train_and_score(spark: SparkSession, data_dir: str, branch: str = "exp_cardpulse_super_200") -> DataFrame:
+    """Test customers with their blended probability and class.
+
+    Leaves behind the importance ranking, the saved ensemble (models, feature
+    order, tree budget, feature schema), the scored test transactions and a
+    record appended to the run log.
+    """
+    out, matrix, schema, o = _ensemble_run(spark, data_dir, "train_and_score")
+    export.write_csv(export.attach_predictions(raw_transactions(spark, data_dir), o.test_scores),
+                     f"{out}/test_predictions")
+    record = train_score.run_record(spark, branch, o, len(schema.names))
+    train_score.append_run(record, stable_dir(spark, "run_log", "records"))
+    return train_score.materialize(o.predictions, f"{out}/predictions")
+
+
+def score_new_customers(spark: SparkSession, data_dir: str, ensemble_dir: str | None = None) -> DataFrame:
+    """Score the test customers as new customers with a saved ensemble.
+
+    The ensemble (and its frozen feature schema) is loaded from ``ensemble_dir``;
+    without one, it is trained first. Features of the new customers use the
+    schema and encodings fitted on the training split.
+    """
+    if ensemble_dir is None:
+        out, _, _, _ = _ensemble_run(spark, data_dir, "ensemble_for_scoring")
+        ensemble_dir = f"{out}/ensemble"
+    ens = training.Ensemble.load(spark, ensemble_dir)
+    schema = train_score.schema_from_json(spark.read.text(f"{ensemble_dir}/feature_schema").first()[0])
+    tx = staged_transactions(spark, data_dir)
+    m = feature_matrix.feature_matrix(tx, build_code_scores(spark, data_dir), schema, CONFIG)
+    new = m.where(F.col("split") == "test")
+    scores = ens.score(new)
+    return evaluation.ensemble_predict(scores).select(
+        "customer_id", F.col("proba_mean").alias("prediction_proba"), "prediction")

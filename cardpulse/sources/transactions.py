@@ -104,3 +104,26 @@ def write_partitioned(tx: DataFrame, path: str) -> None:
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(CLEAN_COLUMNS)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's parallelism when the scan yields
+    fewer partitions (a small input stored as one row group).
+
+    A large input already has many scan partitions and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def stage(tx: DataFrame, path: str) -> DataFrame:
+    """Write cleaned transactions once and read them back.
+
+    Jobs with many branches then scan a typed, columnar, split-partitioned
+    table instead of parsing the raw text in every branch, and the lineage of
+    each branch starts at the written table.
+    """
+    write_partitioned(tx, path)
+    return read_partitioned(tx.sparkSession, path)
