@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import FeatureConfig, TrainConfig
 from cardpulse.operators import (
-    categories, encoding, evaluation, holidays, profiles, quality, runlog, selection, sequences, text,
+    approx, categories, encoding, evaluation, holidays, profiles, quality, runlog, selection, sequences, text,
 )
 from cardpulse.plans import export, feature_matrix, train_score, training
+from cardpulse.streaming import feed
 from cardpulse.session import run_dir, stable_dir
 from cardpulse.sources.scores import input_key, materialize_scores
 from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path, vector_dimension
@@ -441,3 +442,31 @@ def score_new_customers(spark: SparkSession, data_dir: str, ensemble_dir: str |
     scores = ens.score(new)
     return evaluation.ensemble_predict(scores).select(
         "customer_id", F.col("proba_mean").alias("prediction_proba"), "prediction")
+
+
+# ------------------------------------------------------------------ approximate
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(transactions(spark, data_dir))
+
+
+def approx_code_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_transactions(spark, data_dir)
+    return approx.approx_code_diversity(raw)
+
+
+# ------------------------------------------------------------------ streaming
+def streaming_load_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ingest the feed as a stream into the cleaned table; restartable from its checkpoint."""
+    out = out or run_dir(spark, "streaming_transactions")
+    q = feed.ingest(feed.stream_raw(spark, data_dir, "card_tx.parquet"), f"{out}/table", f"{out}/checkpoint")
+    q.awaitTermination()
+    return feed.read_ingested(spark, f"{out}/table")
+
+
+def streaming_activity_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Running per-customer activity profile kept by a stateful stream in update mode."""
+    out = out or run_dir(spark, "streaming_activity")
+    q = feed.track_activity(feed.stream_raw(spark, data_dir, "card_tx.parquet"), f"{out}/profile",
+                            f"{out}/checkpoint")
+    q.awaitTermination()
+    return feed.read_activity(spark, f"{out}/profile")
