@@ -30,7 +30,9 @@ def materialize_scores(spark: SparkSession, path: str, compute) -> DataFrame:
     """
     parts = {d: _try_read(spark, f"{path}/{name}") for d, name in SCORE_TABLES.items()}
     if any(p is None for p in parts.values()):
-        scores = compute()
+        # Computed once into a staging table, then split into the two small tables.
+        compute().write.mode("overwrite").parquet(f"{path}/_staged")
+        scores = spark.read.parquet(f"{path}/_staged")
         for d, name in SCORE_TABLES.items():
             (scores.where(F.col("dict") == d).coalesce(1)
              .write.mode("overwrite").parquet(f"{path}/{name}"))
