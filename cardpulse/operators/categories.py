@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import ENTROPY_EPS, EPS
 from cardpulse.operators.profiles import ENTITY, prepare
+from cardpulse.operators.quantiles import exact_quantiles
 
 MAX_LIST = 10_000
 
@@ -64,7 +65,9 @@ def code_grain(tx: DataFrame, code: str, detail_codes: list[int] | None = None)
     """One row per (customer, code) with the statistics every category feature uses.
 
     ``detail_codes`` limits the costlier statistics (exact quartiles, day parts)
-    to the codes that need them; other codes get nulls there.
+    to the codes that need them; other codes get nulls there. Quartiles come
+    from the bucketed quantile operator, so a hot (customer, code) pair is
+    never ordered whole in one task.
     """
     p = prepare(tx) if "day_part" not in tx.columns else tx
     a, t_ok = F.col("amount"), F.col("tr_datetime").isNotNull()
@@ -77,12 +80,16 @@ def code_grain(tx: DataFrame, code: str, detail_codes: list[int] | None = None)
         F.max(a).alias("max_a"),
         F.count_if(a < 0).alias("neg_rows"),
         F.sum(F.col("gender").cast("bigint")).alias("label_sum"),
-        F.percentile(F.when(detail, a), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.avg(F.when(detail & t_ok, F.col("is_weekend").cast("double"))).alias("weekend"),
     ]
     for part in ("morning", "afternoon", "evening", "night"):
         aggs.append(F.avg(F.when(detail & t_ok, (F.col("day_part") == part).cast("double"))).alias(part))
-    return p.groupBy(ENTITY, code).agg(*aggs)
+    grain = p.groupBy(ENTITY, code).agg(*aggs)
+    if detail_codes == [-1]:
+        return grain.withColumn("q", F.lit(None).cast("array<double>"))
+    q = exact_quantiles(tx.where(detail).select(ENTITY, code, "amount"), [ENTITY, code], "amount",
+                        [0.25, 0.5, 0.75])
+    return grain.join(q, [ENTITY, code], "left")
 
 
 def entity_totals(tx: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ standalone profile runs one ``groupBy(customer_id).agg`` for its family; the
 feature matrix merges all families into a single aggregate, so the table is
 scanned and shuffled once. Every aggregate here has a partial (map-side) form,
 so a customer holding a large share of the rows never lands whole in one task
-before the final merge of already-combined buffers.
+before the final merge of already-combined buffers. Exact quantiles are the
+exception: they are declared separately and computed by the bucketed
+``exact_quantiles`` operator, then joined on the key.
 
 Conventions: ``a`` is the amount with NaN read as null, ``t`` the parsed time.
 Anything undefined (no qualifying rows, deviation of one value, empty
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import AMOUNT_BAND_LABELS, EPS
 from cardpulse.functions import amount_band, day_part, hour_of, is_weekend, month_of, weekday_of
+from cardpulse.operators.quantiles import quantiles_of
 
 ENTITY = "customer_id"
 
@@ -50,12 +53,18 @@ def _share(flag: Column) -> Column:
 
 
 class Family:
-    """Aggregates plus finishing expressions of one feature family."""
+    """Aggregates plus finishing expressions of one feature family.
 
-    def __init__(self, name: str, aggs: dict[str, Column], outputs: dict[str, Column]):
+    ``quantiles`` maps an intermediate name to (value expression, probabilities);
+    each becomes an array column of exact quantiles next to the aggregates.
+    """
+
+    def __init__(self, name: str, aggs: dict[str, Column], outputs: dict[str, Column],
+                 quantiles: dict[str, tuple[Column, list[float]]] | None = None):
         self.name = name
         self.aggs = aggs
         self.outputs = outputs
+        self.quantiles = quantiles or {}
 
     @property
     def columns(self) -> list[str]:
@@ -74,6 +83,23 @@ def merge_aggs(families: Iterable[Family]) -> list[Column]:
     return [v.alias(k) for k, v in merged_aggs(families).items()]
 
 
+def merged_quantiles(families: Iterable[Family]) -> dict[str, tuple[Column, list[float]]]:
+    merged: dict[str, tuple[Column, list[float]]] = {}
+    for fam in families:
+        for k, v in fam.quantiles.items():
+            merged.setdefault(k, v)
+    return merged
+
+
+def with_quantiles(agg: DataFrame, rows: DataFrame, families: Iterable[Family],
+                   keys: list[str]) -> DataFrame:
+    """Join the families' exact quantiles (one computation for all) onto ``agg``."""
+    specs = merged_quantiles(families)
+    if not specs:
+        return agg
+    return agg.join(quantiles_of(rows, keys, specs), keys, "left")
+
+
 def is_buffer_aggregate(c: Column) -> bool:
     """Aggregates that keep an object buffer (exact quantiles, sets) and so run
     outside code generation."""
@@ -84,7 +110,7 @@ def is_buffer_aggregate(c: Column) -> bool:
 def run_families(df: DataFrame, families: list[Family], key: str | list[str] = ENTITY) -> DataFrame:
     """One aggregate for all families, then one projection of their outputs."""
     keys = [key] if isinstance(key, str) else list(key)
-    agg = df.groupBy(*keys).agg(*merge_aggs(families))
+    agg = with_quantiles(df.groupBy(*keys).agg(*merge_aggs(families)), df, families, keys)
     outs = []
     for fam in families:
         outs.extend(v.alias(k) for k, v in fam.outputs.items())
@@ -100,8 +126,7 @@ def _base_aggs() -> dict[str, Column]:
 def amount_stats_family() -> Family:
     a = F.col("amount")
     aggs = {**_base_aggs(),
-            "_mean": F.avg(a), "_std": F.stddev_samp(a), "_min": F.min(a), "_max": F.max(a),
-            "_q": F.percentile(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))}
+            "_mean": F.avg(a), "_std": F.stddev_samp(a), "_min": F.min(a), "_max": F.max(a)}
     mean, std = _fill(F.col("_mean")), _fill(F.col("_std"))
     lo, hi = _fill(F.col("_min")), _fill(F.col("_max"))
     out = {
@@ -117,7 +142,7 @@ def amount_stats_family() -> Family:
         "amount_cv": std / (F.abs(mean) + F.lit(EPS)),
         "amount_range": hi - lo,
     }
-    return Family("amount_stats", aggs, out)
+    return Family("amount_stats", aggs, out, {"_q": (a, [0.25, 0.5, 0.75])})
 
 
 # ---------------------------------------------------------------- signed stats
@@ -211,14 +236,14 @@ def hour_shares_family() -> Family:
 
 def signed_extremes_family() -> Family:
     a = F.col("amount")
-    aggs, out = {}, {}
+    aggs, out, quantiles = {}, {}, {}
     for side, v in (("pos", F.when(a > 0, a)), ("neg", F.when(a < 0, a))):
-        aggs.update({f"_{side}_lo": F.min(v), f"_{side}_hi": F.max(v),
-                     f"_{side}_med": F.percentile(v, F.lit(0.5))})
+        aggs.update({f"_{side}_lo": F.min(v), f"_{side}_hi": F.max(v)})
+        quantiles[f"_{side}_med"] = (v, [0.5])
         out.update({f"{side}_min": _fill(F.col(f"_{side}_lo")),
                     f"{side}_max": _fill(F.col(f"_{side}_hi")),
-                    f"{side}_median": _fill(F.col(f"_{side}_med"))})
-    return Family("signed_extremes", aggs, out)
+                    f"{side}_median": _fill(F.col(f"_{side}_med")[0])})
+    return Family("signed_extremes", aggs, out, quantiles)
 
 
 # ----------------------------------------------------------- standalone queries
