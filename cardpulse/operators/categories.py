@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpulse.config import ENTROPY_EPS, EPS
+from cardpulse.operators.joins import lookup_side
 from cardpulse.operators.profiles import ENTITY, prepare
 from cardpulse.operators.quantiles import exact_quantiles
 
@@ -191,7 +192,7 @@ def unseen_codes(tx: DataFrame) -> DataFrame:
     for dict_name, code in (("mcc", "mcc_code"), ("tr", "tr_type")):
         seen = tx.where(F.col("split") == "train").select(code).distinct()
         other = tx.where(F.col("split").isin("val", "test"))
-        missing = other.join(F.broadcast(seen), code, "left_anti")
+        missing = other.join(lookup_side(seen, seen.count()), code, "left_anti")
         parts.append(missing.groupBy("split", code)
                      .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(ENTITY).alias("customers"))
                      .select("split", F.lit(dict_name).alias("dict"), F.col(code).cast("int").alias("code"),

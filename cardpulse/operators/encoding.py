@@ -7,7 +7,8 @@ from the set gets the prior, which the same formula yields with rows = 0.
 
 Out-of-fold encodings come from one aggregate by (code, fold): the map for
 fold f is "all training rows minus fold f", so five refits cost one pass. All
-per-code tables are bounded by the code domain and broadcast after a size check.
+per-code tables are broadcast when the measured number of codes keeps them
+within the broadcast limit.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardpulse.operators.joins import distinct_counts, lookup_side
 from cardpulse.operators.profiles import ENTITY
 
 ALL_TRAIN = -1  # fold key of customers encoded with the map of all training customers
@@ -104,15 +106,14 @@ def oof_maps(grain: DataFrame, code: str, train_folds: DataFrame, k: int, priors
 
 
 def encode_customers(grain: DataFrame, code: str, fold_keys: DataFrame, maps: DataFrame,
-                     priors: DataFrame, name: str) -> DataFrame:
+                     priors: DataFrame, name: str, map_rows: int) -> DataFrame:
     """Mean over each customer's rows of their map's encoding of the row's code.
 
     ``fold_keys`` gives (customer_id, fold_key); a code missing from the map takes
-    that map's prior.
+    that map's prior. ``map_rows`` bounds the rows of ``maps``.
     """
     g = grain.join(fold_keys, ENTITY).join(F.broadcast(priors), "fold_key")
-    # The map has at most (folds + 1) rows per code, a bound fixed by the code domain.
-    e = g.join(F.broadcast(maps), [code, "fold_key"], "left")
+    e = g.join(lookup_side(maps, map_rows), [code, "fold_key"], "left")
     enc = F.coalesce(F.col("enc"), F.col("prior"))
     return e.groupBy(ENTITY).agg((F.sum(F.col("n") * enc) / F.sum("n")).alias(name))
 
@@ -135,11 +136,14 @@ def target_encoding_oof(tx: DataFrame, labels: DataFrame, train_folds: DataFrame
     priors = fold_priors(train_folds, k)
     keys = fold_keys(labels, train_folds)
     out = keys.select(ENTITY, "fold")
+    # A map has at most (folds + 1) rows per distinct code.
+    n_codes = distinct_counts(tx, "mcc_code", "tr_type")
     for code, name in (("mcc_code", "mcc_code_te"), ("tr_type", "tr_type_te")):
         grain = (grains or {}).get(code)
         if grain is None:
             grain = code_label_grain(tx, code)
         maps = oof_maps(grain, code, train_folds, k, priors, smoothing)
-        enc = encode_customers(grain, code, keys.select(ENTITY, "fold_key"), maps, priors, name)
+        enc = encode_customers(grain, code, keys.select(ENTITY, "fold_key"), maps, priors, name,
+                               n_codes[code] * (k + 1))
         out = out.join(enc, ENTITY, "left")
     return out.select(ENTITY, F.col("fold").cast("int"), "mcc_code_te", "tr_type_te")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardpulse.config import EMBED_EPS
 from cardpulse.functions import is_blank_text, round_half_up
 from cardpulse.functions.vectors import cosine, literal_vector, norm, scale, zeros
+from cardpulse.operators.joins import lookup_side
 from cardpulse.operators.profiles import ENTITY, Family
 
 # Token pattern: maximal runs of Unicode letters.
@@ -99,14 +100,16 @@ SCORE_COLUMNS = ("male_sim", "female_sim", "gender_diff")
 def enrich_scores(tx: DataFrame, scores: DataFrame) -> DataFrame:
     """Attach each row's category and type scores; codes without a score get 0.
 
-    ``scores`` is (dict, code, male_sim, female_sim, gender_diff); it has one row
-    per code, so the lookups are broadcast.
+    ``scores`` is (dict, code, male_sim, female_sim, gender_diff), one row per
+    code and normally a written table; the lookups are broadcast when its row
+    count is within the broadcast limit.
     """
+    bound = scores.count()
     out = tx
     for d, code in (("mcc", "mcc_code"), ("tr", "tr_type")):
         s = scores.where(F.col("dict") == d).select(
             F.col("code").alias(code), *[F.col(c).alias(f"_{d}_{c}") for c in SCORE_COLUMNS])
-        out = out.join(F.broadcast(s), code, "left")
+        out = out.join(lookup_side(s, bound), code, "left")
     return out.select(*tx.columns, *[F.coalesce(F.col(f"_{d}_{c}"), F.lit(0.0)).alias(f"{d}_{c}")
                                      for d in ("mcc", "tr") for c in SCORE_COLUMNS])
 
