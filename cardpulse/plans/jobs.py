@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import FeatureConfig, TrainConfig
 from cardpulse.operators import (
-    approx, categories, encoding, evaluation, holidays, profiles, quality, runlog, selection, sequences, text,
+    approx, categories, drift, encoding, evaluation, holidays, profiles, quality, runlog, selection, sequences,
+    text,
 )
 from cardpulse.plans import export, feature_matrix, train_score, training
 from cardpulse.streaming import feed
@@ -359,6 +360,18 @@ def select_features(spark: SparkSession, data_dir: str, k: int = 200) -> DataFra
     return selection.select_features(matrix, names)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and split: distribution summary and standardised shift against train.
+
+    The matrix is written under the shared folder first, so the summary reads a
+    plain table instead of re-planning the feature joins.
+    """
+    out = run_dir(spark, "feature_drift")
+    tx, scores, schema = feature_inputs(spark, data_dir)
+    m = train_score.materialize(feature_matrix.feature_matrix(tx, scores, schema, CONFIG), f"{out}/feature_matrix")
+    return drift.feature_drift(m, schema.names)
+
+
 # ------------------------------------------------------------------ training
 TRAIN = TrainConfig()
 
