@@ -89,9 +89,16 @@ def fold_priors(train_folds: DataFrame, k: int) -> DataFrame:
 
 
 def oof_maps(grain: DataFrame, code: str, train_folds: DataFrame, k: int, priors: DataFrame,
-             smoothing: float = 20.0) -> DataFrame:
-    """(code, fold_key, enc): the map of every out-of-fold set and of all training customers."""
-    by_fold = (grain.join(train_folds.select(ENTITY, "fold"), ENTITY)
+             smoothing: float = 20.0, customers: int | None = None) -> DataFrame:
+    """(code, fold_key, enc): the map of every out-of-fold set and of all training customers.
+
+    ``customers`` bounds the rows of ``train_folds``; within the broadcast limit
+    the fold table is broadcast and the (customer, code) rows stay in place.
+    """
+    folds = train_folds.select(ENTITY, "fold")
+    if customers is not None:
+        folds = lookup_side(folds, customers)
+    by_fold = (grain.join(folds, ENTITY)
                .groupBy(code, "fold").agg(F.sum("n").alias("nf"), F.sum("label_sum").alias("sf")))
     totals = by_fold.groupBy(code).agg(F.sum("nf").alias("N"), F.sum("sf").alias("S"))
     keys = F.explode(F.array(*[F.lit(f) for f in list(range(k)) + [ALL_TRAIN]])).alias("fold")
@@ -106,12 +113,15 @@ def oof_maps(grain: DataFrame, code: str, train_folds: DataFrame, k: int, priors
 
 
 def encode_customers(grain: DataFrame, code: str, fold_keys: DataFrame, maps: DataFrame,
-                     priors: DataFrame, name: str, map_rows: int) -> DataFrame:
+                     priors: DataFrame, name: str, map_rows: int, customers: int | None = None) -> DataFrame:
     """Mean over each customer's rows of their map's encoding of the row's code.
 
     ``fold_keys`` gives (customer_id, fold_key); a code missing from the map takes
-    that map's prior. ``map_rows`` bounds the rows of ``maps``.
+    that map's prior. ``map_rows`` bounds the rows of ``maps`` and ``customers``
+    those of ``fold_keys``.
     """
+    if customers is not None:
+        fold_keys = lookup_side(fold_keys, customers)
     g = grain.join(fold_keys, ENTITY).join(F.broadcast(priors), "fold_key")
     e = g.join(lookup_side(maps, map_rows), [code, "fold_key"], "left")
     enc = F.coalesce(F.col("enc"), F.col("prior"))
@@ -136,14 +146,15 @@ def target_encoding_oof(tx: DataFrame, labels: DataFrame, train_folds: DataFrame
     priors = fold_priors(train_folds, k)
     keys = fold_keys(labels, train_folds)
     out = keys.select(ENTITY, "fold")
-    # A map has at most (folds + 1) rows per distinct code.
-    n_codes = distinct_counts(tx, "mcc_code", "tr_type")
+    # A map has at most (folds + 1) rows per distinct code; fold tables have
+    # at most one row per customer.
+    n_codes = distinct_counts(tx, ENTITY, "mcc_code", "tr_type")
     for code, name in (("mcc_code", "mcc_code_te"), ("tr_type", "tr_type_te")):
         grain = (grains or {}).get(code)
         if grain is None:
             grain = code_label_grain(tx, code)
-        maps = oof_maps(grain, code, train_folds, k, priors, smoothing)
+        maps = oof_maps(grain, code, train_folds, k, priors, smoothing, n_codes[ENTITY])
         enc = encode_customers(grain, code, keys.select(ENTITY, "fold_key"), maps, priors, name,
-                               n_codes[code] * (k + 1))
+                               n_codes[code] * (k + 1), n_codes[ENTITY])
         out = out.join(enc, ENTITY, "left")
     return out.select(ENTITY, F.col("fold").cast("int"), "mcc_code_te", "tr_type_te")
