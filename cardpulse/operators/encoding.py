@@ -135,20 +135,22 @@ def fold_keys(labels: DataFrame, train_folds: DataFrame) -> DataFrame:
 
 
 def target_encoding_oof(tx: DataFrame, labels: DataFrame, train_folds: DataFrame, k: int = 5,
-                        smoothing: float = 20.0, grains: dict[str, DataFrame] | None = None) -> DataFrame:
+                        smoothing: float = 20.0, grains: dict[str, DataFrame] | None = None,
+                        counts: dict[str, int] | None = None) -> DataFrame:
     """Per customer: fold (null outside training), mcc_code_te and tr_type_te.
 
     Training customers get the map and prior of the other folds; validation and
     test customers those of all training customers. ``labels`` is the customer
     spine (customer_id, gender, split); ``train_folds`` has (customer_id, gender,
-    fold) for training customers.
+    fold) for training customers. ``counts`` may carry the distinct counts of
+    customer_id, mcc_code and tr_type when the caller has them already.
     """
     priors = fold_priors(train_folds, k)
     keys = fold_keys(labels, train_folds)
     out = keys.select(ENTITY, "fold")
     # A map has at most (folds + 1) rows per distinct code; fold tables have
     # at most one row per customer.
-    n_codes = distinct_counts(tx, ENTITY, "mcc_code", "tr_type")
+    n_codes = counts or distinct_counts(tx, ENTITY, "mcc_code", "tr_type")
     for code, name in (("mcc_code", "mcc_code_te"), ("tr_type", "tr_type_te")):
         grain = (grains or {}).get(code)
         if grain is None:
