@@ -91,3 +91,28 @@ def test_rejects_bad_probability(groups):
     _, df = groups
     with pytest.raises(ValueError):
         exact_quantiles(df, ["k"], "v", [1.5])
+
+
+def test_random_groups_match_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=64),
+                       st.sampled_from([0.0, -0.0, 1000.0, -10000.0, 0.01]))
+    groups = st.lists(st.tuples(st.integers(0, 3), values), min_size=1, max_size=40)
+
+    @settings(max_examples=8, deadline=None)
+    @given(groups)
+    def check(rows):
+        df = spark.createDataFrame(rows, "k long, v double")
+        got = {r["k"]: r["q"] for r in exact_quantiles(df, ["k"], "v", PROBS).collect()}
+        by_key: dict[int, list[float]] = {}
+        for k, v in rows:
+            if v is not None and not math.isnan(v):
+                by_key.setdefault(k, []).append(v)
+        assert set(got) == set(by_key)
+        for k, vs in by_key.items():
+            want = [brute_force(vs, p) for p in PROBS]
+            assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=0.0) or a == b for a, b in zip(got[k], want)), k
+
+    check()
