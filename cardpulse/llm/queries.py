@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import curve_shards, exact_duplicates, packing, token_files
+from cardpulse.llm import curve_shards, decontamination, exact_duplicates, near_duplicates, packing, token_files
 from cardpulse.session import run_dir
 
 
@@ -20,6 +20,13 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passages of benchmark items in all documents, and the documents that consist of them to a twentieth or more."""
+    found = decontamination.contamination(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
 def token_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as directly addressable token ids, read them back, and digest each document's ids."""
     path = run_dir(spark, "token-files")
@@ -28,6 +35,11 @@ def token_table(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")))
 
 
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles, and keep one of each group."""
+    return near_duplicates.near_duplicates(_read(spark, folder, "documents"))
+
+
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Find documents whose text is the same but for white space, and the one of each group that stays."""
     return exact_duplicates.exact_duplicates(_read(spark, folder, "documents"))

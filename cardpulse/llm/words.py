@@ -117,28 +117,3 @@ def shingles(code: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray
         whole[np.maximum(first[1:] - k, first[:-1])[first[1:] > first[:-1]]] = False
     at = np.flatnonzero(whole[:n])
     return mix(total[at]), at
-
-
-class BitTable:
-    """A fixed number of bits that tells which fingerprints cannot be in a set.
-
-    It never misses a member; others pass rarely, and an exact step has to follow."""
-
-    BITS = 24
-
-    def __init__(self, members: np.ndarray):
-        self.bits = np.zeros(1 << self.BITS - 3, np.uint8)
-        for at in self._places(members):
-            np.bitwise_or.at(self.bits, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
-
-    def _places(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        yield (codes >> np.uint64(64 - self.BITS)).astype(np.int64)
-        yield (codes & np.uint64((1 << self.BITS) - 1)).astype(np.int64)
-
-    def find(self, codes: np.ndarray) -> np.ndarray:
-        """Positions in ``codes`` of those that may be members."""
-        hit = np.arange(len(codes))
-        for k in (0, 1):
-            at = list(self._places(codes[hit]))[k]
-            hit = hit[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-        return hit
