@@ -5,9 +5,10 @@ become one node first, so thousands of copies cost no more than one. A signature
 holds the minima of many universal hash functions over the set; nodes that agree
 on all minima of a band share a bucket. A bucket is not expanded into pairs. Its
 members are compared with the one that shares most buckets with others, which
-joins a family of copies to its original. Only members that are then still outside
-the bucket's largest component are compared with the rest. Signatures rule out
-most false candidates, and every link is confirmed on the full sets.
+joins a family of copies to its original. Members that are then still outside
+the bucket's largest component are compared with the rest in blocks of bounded
+size, which put out links only, not pairs. Signatures rule out most false
+candidates, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -149,18 +150,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, key: str
     shared = members.groupBy("node").agg(F.sum("n").alias("shared"))
     centres = members.join(shared, "node").groupBy("bucket").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"))
     pairs = members.join(centres, "bucket").where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
-    links, tested = _confirm(pairs.distinct(), nodes, texts, percent, size)
+    links = _confirm(pairs.distinct(), nodes, texts, percent, size)
 
     roots = components(links)
-    placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    placed = stage(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    largest = (placed.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main")))
-    outside = placed.join(largest, "bucket").where("root != main").select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    pairs = (placed.join(outside, "bucket").where("root != other_root")
-             .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-             .join(tested, ["a", "b"], "left_anti"))
-    more, _ = _confirm(pairs, nodes, texts, percent, size)
+    more = _outside_links(members, roots, nodes, texts, percent, size)
     roots = components(roots.toDF("a", "b").union(more))
 
     rows = (signed.drop("signature").join(roots, "node", "left")
@@ -171,12 +164,84 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, key: str
                        F.coalesce(F.col("best.row") == F.col("row"), F.lit(True)).alias("kept"))
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, size: int) -> tuple[DataFrame, DataFrame]:
-    """Those of ``pairs`` (a, b) that are linked, and all of them, staged."""
-    pairs = stage(pairs, "pairs")
-    slack = 4 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
+def _chosen(nodes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The full sets of ``nodes``."""
+    found = texts.mapInArrow(_chosen_sets(BitTable.of(nodes, "node"), size), "node bigint, value binary")
+    return stage(found.dropDuplicates(["node"]), "shingle-sets")
+
+
+def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are linked."""
     signatures = nodes.select("node", F.col("signature").alias("value"))
-    likely = stage(_with_values(pairs, signatures).mapInPandas(_alike(percent / 100 - slack), "a bigint, b bigint"), "likely-pairs")
-    table = BitTable.of(likely.select(F.explode(F.array("a", "b")).alias("node")), "node")
-    sets = stage(texts.mapInArrow(_chosen_sets(table, size), "node bigint, value binary").dropDuplicates(["node"]), "shingle-sets")
-    return stage(_with_values(likely, sets).mapInPandas(_linked(percent), "a bigint, b bigint"), "links"), pairs
+    likely = stage(_with_values(pairs, signatures).mapInPandas(_alike(_least(percent)), "a bigint, b bigint"), "likely-pairs")
+    sets = _chosen(likely.select(F.explode(F.array("a", "b")).alias("node")), texts, size)
+    return stage(_with_values(likely, sets).mapInPandas(_linked(percent), "a bigint, b bigint"), "links")
+
+
+def _least(percent: int) -> float:
+    """The share of equal minima that linked sets exceed but for one case in 30,000."""
+    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
+
+
+def _outside_links(members: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links between members of one bucket that lie in different components.
+
+    A family is the largest component of such a bucket with all that share a bucket with it."""
+    placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    sizes = placed.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("family"), F.count("*").alias("parts"))
+    family = stage(placed.join(sizes.where("parts > 1"), "bucket").select("family", "node", "root").distinct(), "families")
+    signatures = nodes.select("node", F.col("signature").alias("value"))
+    near = stage(_in_blocks(family, signatures, _near(_least(percent)), "node bigint").distinct(), "near-nodes")
+    return stage(_in_blocks(family.join(near, "node"), _chosen(near, texts, size), _links_of(percent), "a bigint, b bigint").distinct(), "links")
+
+
+def _in_blocks(family: DataFrame, values: DataFrame, compare, result: str) -> DataFrame:
+    """Run ``compare`` on each block: at most about 256 members outside a family's component, and 1,024 of all."""
+    counts = family.groupBy("family").agg(
+        (F.expr("count_if(root != family) div 256") + 1).cast("int").alias("rows"), (F.expr("count(*) div 1024") + 1).cast("int").alias("columns"))
+    family = family.join(counts, "family").withColumn("own", F.abs(F.hash("node")))
+    left = family.where("root != family").select("*", F.lit(True).alias("outside"), (F.col("own") % F.col("rows")).alias("i"),
+                                                 F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
+    right = family.select("*", F.lit(False).alias("outside"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"),
+                          (F.col("own") % F.col("columns")).alias("j"))
+    cells = left.unionByName(right).join(values, "node").select(F.xxhash64("family", "i", "j").alias("cell"), "outside", "node", "root", "value")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = pd.DataFrame()
+        for batch in batches:
+            rest = pd.concat([rest, batch], ignore_index=True)
+            whole = rest["cell"] != rest["cell"].iloc[-1]
+            yield from (compare(g[g["outside"]], g[~g["outside"]]) for _, g in rest[whole].groupby("cell"))
+            rest = rest[~whole]
+        if len(rest):
+            yield compare(rest[rest["outside"]], rest[~rest["outside"]])
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(run, result)
+
+
+def _near(least: float):
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        a, b = (np.frombuffer(b"".join(x["value"]), np.uint32).reshape(len(x), -1) for x in (left, right))
+        seen_a, seen_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+        for i, (signature, root) in enumerate(zip(a, left["root"], strict=True)):
+            hit = ((b == signature).mean(1) >= least) & (right["root"].to_numpy() != root)
+            seen_a[i] = hit.any()
+            seen_b |= hit
+        return pd.DataFrame({"node": np.concatenate([left["node"].to_numpy()[seen_a], right["node"].to_numpy()[seen_b]])})
+    return compare
+
+
+def _links_of(percent: int):
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(v, np.uint64) for v in right["value"]]
+        sizes, out = np.array([len(s) for s in sets], np.int64), []
+        everything, owner = np.concatenate([*sets, np.empty(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
+        for value, node, root in zip(left["value"], left["node"], left["root"], strict=True):
+            own = np.frombuffer(value, np.uint64)
+            same = own[np.minimum(np.searchsorted(own, everything), len(own) - 1)] == everything
+            shared = np.bincount(owner[same], minlength=len(sets))
+            hit = (100 * shared >= percent * (sizes + len(own) - shared)) & (right["root"].to_numpy() != root)
+            out += [(node, other) for other in right["node"].to_numpy()[hit]]
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+    return compare
