@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import curve_shards, decontamination, exact_duplicates, near_duplicates, packing, token_files
+from cardpulse.llm import curve_shards, decontamination, exact_duplicates, language_model, near_duplicates, packing, page_text, secrets, token_files
 from cardpulse.session import run_dir
 
 
@@ -40,6 +40,31 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_read(spark, folder, "documents"))
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passwords, access keys, long hexadecimal strings and other secrets in all documents."""
+    found = secrets.secrets(_read(spark, folder, "documents"))
+    base = [r.kind for r in (secrets.ASSIGNED, secrets.ACCESS_KEY, secrets.HEXADECIMAL)]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in base]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's likelihood under models learnt from six sevenths of the documents."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return language_model.document_scores(_read(spark, folder, "documents"), held_out, _tokenizer("piece_bpe_32k.model"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return (page_text.page_texts(_read(spark, folder, "pages").select("page_id", "url", "html"))
+            .select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")))
+
+
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Find documents whose text is the same but for white space, and the one of each group that stays."""
     return exact_duplicates.exact_duplicates(_read(spark, folder, "documents"))

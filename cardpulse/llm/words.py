@@ -61,8 +61,8 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def _fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Fingerprint of data[start:end] for each word, from running sums over blocks of bytes."""
+def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprint of each data[start:end], by running sums over blocks of bytes. ``end`` never falls."""
     out = np.empty(len(start), np.uint64)
     a = 0
     while a < len(start):
@@ -91,7 +91,7 @@ def scan(texts: pa.Array, inside: np.ndarray) -> Words:
     before[edge[:-1]], after[edge[1:]] = False, False
     start = np.flatnonzero(word & ~before)
     end = np.flatnonzero(word & ~after) + 1
-    return Words(data, start, end, np.searchsorted(start, bounds), _fingerprints(data, start, end))
+    return Words(data, start, end, np.searchsorted(start, bounds), fingerprints(data, start, end))
 
 
 def pieces(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
