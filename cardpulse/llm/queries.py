@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import curve_shards, decontamination, exact_duplicates, language_model, near_duplicates, packing, page_text, secrets, token_files
+from cardpulse.llm import curve_shards, decontamination, exact_duplicates, language_model, near_duplicates, packing, page_text, quality, secrets, token_files
 from cardpulse.session import run_dir
 
 
@@ -65,6 +65,18 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
             .select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")))
 
 
+def hand_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents judged by hand: those of low quality or with abuse are to go."""
+    return _read(spark, folder, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("reject"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by a filter learnt from weak labellers and the hand-made labels."""
+    docs = _read(spark, folder, "documents")
+    bad = quality.fit(docs, hand_labels(spark, folder)).likelihood("text")
+    return docs.select("doc_id", bad.alias("bad_likelihood")).withColumn("kept", F.col("bad_likelihood") <= 0.5)
+
+
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Find documents whose text is the same but for white space, and the one of each group that stays."""
     return exact_duplicates.exact_duplicates(_read(spark, folder, "documents"))
