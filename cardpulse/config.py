@@ -25,13 +25,6 @@ AMOUNT_BAND_LABELS = ["vn", "n", "nz", "sp", "mp", "lp"]
 # Day parts by hour of day: morning [6, 12), afternoon [12, 18), evening [18, 23), night otherwise.
 DAY_PARTS = ["morning", "afternoon", "evening", "night"]
 
-# Default holiday calendar as (name, month, day), used when no calendar table is given.
-DEFAULT_HOLIDAYS = [
-    ("new_year", 1, 1), ("xmas_orth", 1, 7), ("feb23", 2, 23), ("mar8", 3, 8),
-    ("may1", 5, 1), ("may9", 5, 9), ("halloween", 10, 31),
-    ("nov7", 11, 7), ("xmas_west", 12, 25), ("new_year_e", 12, 31),
-]
-
 # Sentinel descriptions that mean "no description" (compared after trimming and lower-casing).
 MISSING_TEXT_TOKENS = ["nan", "н/д"]
 # The same sentinels as they are counted, case-sensitively, in the input quality report.
@@ -55,7 +48,6 @@ class FeatureConfig:
     smoothing: float = 20.0      # target-encoding smoothing weight
     n_folds: int = 5
     fold_seed: int = 42
-    holidays: tuple = tuple(DEFAULT_HOLIDAYS)
     near_days: int = 7           # a row is "near" a holiday within this many days
     gap_bucket_seconds: int = 3600  # time slice that splits hot customers in gap statistics
     max_codes: int = 100_000     # proven bound on code-grain tables that get broadcast

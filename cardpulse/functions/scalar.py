@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardpulse.config import AMOUNT_BAND_LAST, AMOUNT_BANDS, MISSING_TEXT_EXACT, MISSING_TEXT_TOKENS
 
 # Text of the form YYYY-MM-DD HH:MM:SS, and nothing else.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c) -> Column:
@@ -26,6 +26,13 @@ def parse_time(text) -> Column:
     return F.when(ok, s.try_cast("timestamp_ntz"))
 
 
+def epoch_micros(t) -> Column:
+    """Microseconds since 1970-01-01 of a zone-free timestamp, whatever the session's time zone."""
+    t = _col(t)
+    minutes = (F.unix_date(t.cast("date")).cast("bigint") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def clean_amount(amount) -> Column:
     """The amount with NaN read as null; every other value unchanged."""
     a = _col(amount)
@@ -79,7 +86,8 @@ def is_blank_text(text, exact: bool = False) -> Column:
     blank = s.isNull() | s.rlike(r"(?U)^\s*$")
     if exact:
         return blank | s.isin(*MISSING_TEXT_EXACT)
-    return blank | F.lower(F.trim(s)).isin(*MISSING_TEXT_TOKENS)
+    trimmed = F.regexp_replace(s, r"(?U)\A\s+|\s+\z", "")
+    return blank | F.lower(trimmed).isin(*MISSING_TEXT_TOKENS)
 
 
 def round_half_up(x, places: int) -> Column:

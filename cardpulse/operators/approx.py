@@ -6,7 +6,7 @@ a customer with a large share of the rows costs one small sketch per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENTITY = "customer_id"
@@ -30,10 +30,13 @@ def approx_code_diversity(tx: DataFrame, lg_k: int = 14) -> DataFrame:
     With lg_k = 14 the relative standard error is about 0.8%; small counts are
     held as exact coupon lists.
     """
-    def est(col: str) -> F.Column:
-        return F.expr(f"hll_sketch_estimate(hll_sketch_agg({col}, {int(lg_k)}))")
+    def est(value: str | Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, int(lg_k)))
+
+    # The sketch skips empty text, which is a value like any other here.
+    terminal = F.concat(F.lit("="), "term_id")
 
     g = tx.groupBy(ENTITY).agg(est("mcc_code").alias("mcc_approx"), est("tr_type").alias("tr_type_approx"),
-                               est("term_id").alias("term_approx"))
+                               est(terminal).alias("term_approx"))
     return g.select(ENTITY, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                               for c in ("mcc_approx", "tr_type_approx", "term_approx")])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.config import AMOUNT_BAND_LABELS, EPS
 from cardpulse.functions import amount_band, day_part, hour_of, is_weekend, month_of, weekday_of
+from cardpulse.functions.scalar import epoch_micros
 from cardpulse.operators.quantiles import quantiles_of
 
 ENTITY = "customer_id"
@@ -191,7 +192,7 @@ def time_profile_family() -> Family:
            "weekend_ratio": _fill(F.col("_wknd"))}
     for part in ("morning", "afternoon", "evening", "night"):
         out[f"{part}_ratio"] = _fill(F.col(f"_{part}"))
-    out["month_nunique"] = F.col("_months").cast("bigint")
+    out["month_nunique"] = _fill(F.col("_months"), 0).cast("bigint")
     return Family("time_profile", aggs, out)
 
 
@@ -204,7 +205,8 @@ def weekday_shares_family() -> Family:
 def activity_span_family() -> Family:
     t = F.col("tr_datetime")
     aggs = {**_base_aggs(), "_tmin": F.min(t), "_tmax": F.max(t)}
-    days = _fill(F.timestamp_diff("DAY", F.col("_tmin"), F.col("_tmax")), 0).cast("bigint")
+    span = epoch_micros("_tmax") - epoch_micros("_tmin")
+    days = _fill(F.floor(span / F.lit(86_400_000_000)), 0).cast("bigint")
     out = {"active_days": days,
            "tx_per_day": F.col("_n") / (days + F.lit(1)),
            "amount_per_day": _fill(F.col("_sum")) / (days + F.lit(1))}

@@ -244,9 +244,8 @@ def compute_code_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_code_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Score tables of the folder's inputs, reused when already written."""
     if path is None:
-        inputs = [raw_transactions(spark, data_dir), side_table(spark, data_dir, "word_vectors"),
-                  side_table(spark, data_dir, "anchor_words")]
-        path = stable_dir(spark, "code_scores", input_key(*inputs))
+        inputs = [table_path(data_dir, name) for name in ("card_tx", "word_vectors", "anchor_words")]
+        path = stable_dir(spark, "code_scores", input_key(spark, *inputs))
     return materialize_scores(spark, path, lambda: compute_code_scores(spark, data_dir))
 
 
@@ -325,7 +324,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Test rows with their customer's blended prediction, written as a header CSV folder."""
     raw = raw_transactions(spark, data_dir)
-    out = out or stable_dir(spark, "test_predictions", input_key(raw, model_scores(spark, data_dir)))
+    out = out or stable_dir(spark, "test_predictions", input_key(spark, *(table_path(data_dir, name) for name in ("card_tx", "model_scores"))))
     return export.export_predictions(spark, raw, model_scores(spark, data_dir), out)
 
 
@@ -422,7 +421,7 @@ def fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select(F.col("fold").cast("int"), F.round(F.col("auc"), 4).alias("auc"), "positives", "negatives")
 
 
-def train_and_score(spark: SparkSession, data_dir: str, branch: str = "exp_cardpulse_super_200") -> DataFrame:
+def train_and_score(spark: SparkSession, data_dir: str, branch: str = "card_profiles") -> DataFrame:
     """Test customers with their blended probability and class.
 
     Leaves behind the importance ranking, the saved ensemble (models, feature
@@ -471,7 +470,7 @@ def approx_code_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_load_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ingest the feed as a stream into the cleaned table; restartable from its checkpoint."""
     out = out or run_dir(spark, "streaming_transactions")
-    q = feed.ingest(feed.stream_raw(spark, data_dir, "card_tx.parquet"), f"{out}/table", f"{out}/checkpoint")
+    q = feed.ingest(feed.stream_raw(spark, table_path(data_dir, "card_tx")), f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
     return feed.read_ingested(spark, f"{out}/table")
 
@@ -479,7 +478,7 @@ def streaming_load_transactions(spark: SparkSession, data_dir: str, out: str | N
 def streaming_activity_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Running per-customer activity profile kept by a stateful stream in update mode."""
     out = out or run_dir(spark, "streaming_activity")
-    q = feed.track_activity(feed.stream_raw(spark, data_dir, "card_tx.parquet"), f"{out}/profile",
+    q = feed.track_activity(feed.stream_raw(spark, table_path(data_dir, "card_tx")), f"{out}/profile",
                             f"{out}/checkpoint")
     q.awaitTermination()
     return feed.read_activity(spark, f"{out}/profile")

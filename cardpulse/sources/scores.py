@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 SCORE_TABLES = {"mcc": "mcc_scores", "tr": "tr_scores"}
 
 
-def input_key(*frames: DataFrame) -> str:
-    """A key naming the exact input files of the given frames."""
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()[:16]
+def input_key(spark: SparkSession, *paths: str) -> str:
+    """A key for the present state of the tables at ``paths``: every file's name, size and time of change."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    row = files.agg(F.count("h"), F.bit_xor("h")).first()
+    return hashlib.sha1(repr((paths, *row)).encode("utf-8")).hexdigest()[:16]
 
 
 def _try_read(spark: SparkSession, path: str) -> DataFrame | None:

@@ -15,13 +15,13 @@ from cardpulse.sources.transactions import CLEAN_COLUMNS, RAW_SCHEMA, clean, rea
 ENTITY = "customer_id"
 
 
-def stream_raw(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-               files_per_batch: int | None = None) -> DataFrame:
-    """The raw feed as a stream of the Parquet files in ``folder`` matching ``pattern``."""
-    r = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", pattern)
+def stream_raw(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw feed as a stream of the Parquet table ``table``, one file or a folder of part files."""
+    r = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    # As a pattern, the path may name a single file; a plain path has to be a folder.
+    return r.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def ingest(raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):

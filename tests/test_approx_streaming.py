@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from cardpulse.operators.approx import approx_code_diversity
 from cardpulse.plans import jobs
 from cardpulse.sqlref import reference_sql
 from tests.frames import assert_frames_match, to_pandas
@@ -59,6 +60,23 @@ def test_streaming_load_equals_batch(spark, sf001, duck001, tmp_path):
     assert key(first).equals(key(expected))
 
 
+def test_streaming_a_folder_of_part_files(spark, sf0001, tmp_path):
+    table = f"{tmp_path}/feed/card_tx.parquet"
+    source = spark.read.parquet(f"{sf0001}/card_tx.parquet")
+    source.repartition(3).write.parquet(table)
+    n = source.count()
+    out = str(tmp_path / "out")
+    assert jobs.streaming_load_transactions(spark, f"{tmp_path}/feed", out=out).count() == n
+    source.limit(10).write.mode("append").parquet(table)
+    assert jobs.streaming_load_transactions(spark, f"{tmp_path}/feed", out=out).count() == n + 10
+
+
+def test_empty_text_counts_as_a_terminal(spark):
+    rows = spark.createDataFrame([(1, 5, 7, ""), (1, 5, 8, "x"), (1, None, 8, None)],
+                                 "customer_id int, mcc_code int, tr_type int, term_id string")
+    assert tuple(approx_code_diversity(rows).first()) == (1, 1, 2, 2)
+
+
 def test_streaming_activity_matches_batch(spark, sf001, duck001, tmp_path):
     out = str(tmp_path / "activity")
     got = to_pandas(jobs.streaming_activity_profile(spark, sf001, out=out))
