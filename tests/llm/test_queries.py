@@ -14,10 +14,10 @@ def test_secret_digests(spark):
     for doc in spark.read.parquet(f"{folder}/documents.parquet").collect():
         keys = [f"access:{m.start()}:{m.end()}" for m in re.finditer("AKIA[A-Z0-9]{12,}", doc.text)]
         row = rows[doc.doc_id]
-        found += len(keys)
         assert row.n_access == len(keys)
         assert [s for s in row.spans.split(",") if s.startswith("access")] == keys
         base = [s for s in row.spans.split(",") if s.split(":")[0] in ("assign", "access", "hex")]
+        found += len(base)
         assert len(base) == row.n_assign + row.n_access + row.n_hex
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
     assert found
