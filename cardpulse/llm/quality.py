@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardpulse.llm.staging import small_batches
 from cardpulse.llm.words import ALPHANUMERIC, Words, fingerprints, pieces, scan
 
 #: Abuse in English. Labelled documents teach the scorer that of other languages.
@@ -71,7 +72,7 @@ def _features(words: Words, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (both & (1 << BITS) - 1).astype(np.int32), np.searchsorted(both >> BITS, np.arange(len(words.first)))
 
 
-def _runs(texts: pa.Array, size: int = 1 << 22):
+def _runs(texts: pa.Array, size: int = 1 << 20):
     """Slices of ``texts`` of bounded length where single texts allow it."""
     batch = pa.RecordBatch.from_arrays([texts], ["text"])
     for part in pieces(batch, "text", size):
@@ -173,6 +174,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, sample: int = 10_000,
     Vote patterns are counted over all documents. The scorer learns from about ``sample`` of them, chosen by a
     hash of their text, so that copies count once. Null and empty texts get votes without opinion. Without
     documents the filter keeps all."""
+    small_batches(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("id"), body.alias("text"))
     hand = F.lit(SILENT)

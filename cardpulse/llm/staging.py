@@ -3,15 +3,28 @@ executor, and give Spark their size on disk, from which it picks joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.session import run_dir
 
 
+_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let tasks hand at most about 8 MB at once to Python in this session, however long the texts are.
+
+    Each task holds a batch several times over, in the JVM and in Python. A limit that the session sets stays."""
+    if spark.conf.get(_BATCH, None) is None:
+        spark.conf.set(_BATCH, _BATCH_BYTES)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back."""
     spark = df.sparkSession
+    small_batches(spark)
     path = run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
