@@ -160,3 +160,19 @@ def target_encoding_oof(tx: DataFrame, labels: DataFrame, train_folds: DataFrame
                                n_codes[code] * (k + 1), n_codes[ENTITY])
         out = out.join(enc, ENTITY, "left")
     return out.select(ENTITY, F.col("fold").cast("int"), "mcc_code_te", "tr_type_te")
+
+
+def apply_encodings(tx: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Per customer of ``tx``: mcc_code_te and tr_type_te from encodings fitted before.
+
+    ``fitted`` has (dict, code, prior, encoding) with dict 'mcc' or 'tr'. A code
+    that the training rows lacked takes the prior. Labels and splits are not read.
+    """
+    out = tx.select(ENTITY).distinct()
+    prior = fitted.agg(F.max("prior")).first()[0]
+    for kind, code, name in (("mcc", "mcc_code", "mcc_code_te"), ("tr", "tr_type", "tr_type_te")):
+        known = fitted.where(F.col("dict") == kind).select(F.col("code").alias(code), "encoding")
+        rows = tx.groupBy(ENTITY, code).agg(F.count(F.lit(1)).alias("n")).join(known, code, "left")
+        mean = F.sum(F.col("n") * F.coalesce("encoding", F.lit(prior))) / F.sum("n")
+        out = out.join(rows.groupBy(ENTITY).agg(mean.alias(name)), ENTITY)
+    return out

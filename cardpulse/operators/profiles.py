@@ -319,3 +319,14 @@ def calendar_flags(tx: DataFrame) -> DataFrame:
             .select("t", hour_of(t).alias("hour"), weekday_of(t).alias("weekday"),
                     month_of(t).alias("month"), is_weekend(t).alias("is_weekend"),
                     day_part(hour_of(t)).alias("day_part")))
+
+
+def customer_segments(tx: DataFrame) -> DataFrame:
+    """Long form for dashboards: rows per customer, split, label, amount band and day part.
+
+    A missing amount or time counts as 'unknown'; combinations without rows are absent.
+    """
+    unknown = F.lit("unknown")
+    return (tx.groupBy(ENTITY, "split", "gender", F.coalesce(amount_band("amount"), unknown).alias("band"),
+                       F.coalesce(day_part(hour_of("tr_datetime")), unknown).alias("day_part"))
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -97,6 +97,10 @@ def calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.calendar_flags(transactions(spark, data_dir))
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.customer_segments(transactions(spark, data_dir))
+
+
 # ------------------------------------------------------------ time and calendar
 def gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.gap_stats(transactions(spark, data_dir))
@@ -213,10 +217,7 @@ def target_encoding_oof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = transactions(spark, data_dir)
-    labels = quality.customer_labels(tx)
-    oof = encoding.target_encoding_oof(tx, labels, train_folds(labels), CONFIG.n_folds, CONFIG.smoothing)
-    scored = labels.where(F.col("split").isin("val", "test")).select("customer_id")
-    return scored.join(oof, "customer_id").select("customer_id", "mcc_code_te", "tr_type_te")
+    return encoding.apply_encodings(tx.where(F.col("split").isin("val", "test")), target_encoding_fit(spark, data_dir))
 
 
 # ------------------------------------------------------------------ text affinity
@@ -287,6 +288,10 @@ def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.holdout_report(model_scores(spark, data_dir), labels(spark, data_dir))
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.calibration_report(model_scores(spark, data_dir), transactions(spark, data_dir))
+
+
 # ------------------------------------------------------------ feature selection
 def holiday_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [n for n, _, _ in calendar(spark, data_dir)]
@@ -403,6 +408,8 @@ def _ensemble_run(spark: SparkSession, data_dir: str, job: str):
     out = run_dir(spark, job)
     matrix, schema = materialized_matrix(spark, data_dir, out)
     outputs = train_score.train_and_score(spark, matrix, schema, out, TRAIN)
+    target_encoding_fit(spark, data_dir).write.parquet(f"{out}/ensemble/encodings")
+    build_code_scores(spark, data_dir).write.parquet(f"{out}/ensemble/code_scores")
     return out, matrix, schema, outputs
 
 
@@ -437,21 +444,22 @@ def train_and_score(spark: SparkSession, data_dir: str, branch: str = "card_prof
 
 
 def score_new_customers(spark: SparkSession, data_dir: str, ensemble_dir: str | None = None) -> DataFrame:
-    """Score the test customers as new customers with a saved ensemble.
+    """Score every customer of the folder's feed with the saved ensemble in ``ensemble_dir``.
 
-    The ensemble (and its frozen feature schema) is loaded from ``ensemble_dir``;
-    without one, it is trained first. Features of the new customers use the
-    schema and encodings fitted on the training split.
+    Feature schema, target encodings and code scores are those saved with the
+    ensemble, so the feed needs neither training rows nor labels and splits.
+    Without ``ensemble_dir`` an ensemble is trained on the folder first, and the
+    folder's test customers are scored as if they were new.
     """
+    tx = transactions(spark, data_dir)
     if ensemble_dir is None:
         out, _, _, _ = _ensemble_run(spark, data_dir, "ensemble_for_scoring")
-        ensemble_dir = f"{out}/ensemble"
-    ens = training.Ensemble.load(spark, ensemble_dir)
+        ensemble_dir, tx = f"{out}/ensemble", tx.where(F.col("split") == "test")
+    tx = stage(tx.withColumns({"gender": F.lit(None).cast("int"), "split": F.lit("test")}), run_dir(spark, "new_transactions"))
     schema = train_score.schema_from_json(spark.read.text(f"{ensemble_dir}/feature_schema").first()[0])
-    tx = staged_transactions(spark, data_dir)
-    m = feature_matrix.feature_matrix(tx, build_code_scores(spark, data_dir), schema, CONFIG)
-    new = m.where(F.col("split") == "test")
-    scores = ens.score(new)
+    new = feature_matrix.feature_matrix(tx, spark.read.parquet(f"{ensemble_dir}/code_scores"), schema, CONFIG,
+                                        spark.read.parquet(f"{ensemble_dir}/encodings"))
+    scores = training.Ensemble.load(spark, ensemble_dir).score(train_score.materialize(new, run_dir(spark, "new_features")))
     return evaluation.ensemble_predict(scores).select(
         "customer_id", F.col("proba_mean").alias("prediction_proba"), "prediction")
 

@@ -17,6 +17,8 @@ CASES = [
     ("classification_metrics", []),
     ("holdout_report", []),
     ("model_auc", ["model"]),
+    ("calibration_report", ["band"]),
+    ("customer_segments", ["customer_id", "split", "gender", "band", "day_part"]),
     ("top_features", ["rank"]),
     ("feature_group_counts", ["grp"]),
     ("upsert_run_log", ["branch"]),

@@ -95,3 +95,14 @@ def test_training_run(spark, sf001, tmp_path):
     b = to_pandas(again.score(test)).sort_values(["customer_id", "model"]).reset_index(drop=True)
     np.testing.assert_allclose(a.proba, b.proba, rtol=0, atol=0)
     assert len(out.selected) == 50 and out.ensemble.budget >= 1
+
+
+def test_new_customers_are_scored_without_labels_and_training_rows(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "TRAIN", TrainConfig(probe_max_iter=3, patience=3, n_select=685))
+    out, _, _, run = jobs._ensemble_run(spark, sf0001, "test_new_customers")
+    new = jobs.raw_transactions(spark, sf0001).where("split = 'test'").drop("gender", "split")
+    new.write.parquet(str(tmp_path / "card_tx.parquet"))
+    got = to_pandas(jobs.score_new_customers(spark, str(tmp_path), f"{out}/ensemble")).set_index("customer_id").sort_index()
+    want = to_pandas(run.predictions).set_index("customer_id").sort_index()
+    assert len(got) and got.index.equals(want.index)
+    np.testing.assert_allclose(got.prediction_proba, want.prediction_proba, atol=1e-9)
