@@ -70,6 +70,7 @@ def _tokenise(tokenizer: str, end: int, names: list[str]):
                     rows["id"], pa.array([part] * len(ids), pa.int32()), pa.array(queues, pa.int32()), pa.array(starts, pa.int64()),
                     pa.array([len(x) // codes.dtype.itemsize for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["id", "part", "queue", "start", "n", "ids"])
+        codes.forget()
     return run
 
 

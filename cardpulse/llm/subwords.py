@@ -51,6 +51,10 @@ class WordEncoder:
         entire = iter(self._bytes(whole))
         return [next(entire) if p is None else b"".join([known[w] if w in known else now[w] for w in p]) for p in parts]
 
+    def forget(self) -> None:
+        """Drop the table of words, as idle Python workers would keep it while other jobs run."""
+        self.known = {}
+
 
 _encoders: dict[str, WordEncoder] = {}
 

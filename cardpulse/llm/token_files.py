@@ -98,6 +98,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = 0,
                     if n >= row_tokens:
                         yield row()
                         place, first, names, starts, held, n = place + 1, first + n, [], [], [], 0
+        codes.forget()
         if names:
             yield row()
 

@@ -95,13 +95,16 @@ def scan(texts: pa.Array, inside: np.ndarray) -> Words:
 
 
 def pieces(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Cut ``batch`` into runs of rows with about ``size`` bytes of text each."""
+    """Cut ``batch`` into runs of rows with about ``size`` bytes of text each.
+
+    Afterwards, freed memory goes back to the system: Python workers outlive their tasks and would keep it."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     run = np.cumsum(lengths) // size
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def shingles(code: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
