@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.config import FeatureConfig, TrainConfig
+from cardpulse.config import FEATURE_GROUPS, FeatureConfig, TrainConfig
 from cardpulse.operators import (
     approx, categories, drift, encoding, evaluation, holidays, profiles, quality, runlog, selection, sequences,
     text,
@@ -325,6 +325,24 @@ def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.leaderboard(side_table(spark, data_dir, "run_records"))
 
 
+def record_run(spark: SparkSession, data_dir: str, branch: str = "exp_2026_01_base_0", out: str | None = None) -> DataFrame:
+    """Record the finished run's test quality and feature groups, and compare it with all other experiments.
+
+    The updated log is written as a new table version; ``run_records`` stays as it is."""
+    log = side_table(spark, data_dir, "run_records")
+    chosen = top_features(spark, data_dir)
+    counts = {r["grp"]: r["n"] for r in selection.feature_group_counts(chosen, holiday_names(spark, data_dir)).collect()}
+    groups = F.array(*[F.struct(F.lit(g).alias("grp"), F.lit(counts[g]).cast("int").alias("n")) for g in FEATURE_GROUPS])
+    found = {"branch": F.lit(branch), "run_date": F.current_date().cast("string"), "recorded_at": F.localtimestamp(),
+             **{f"{name}_score": F.col(name) for name in ("auc", "accuracy", "precision", "recall")},
+             "n_features": F.lit(sum(counts.values())), "feature_groups": groups}
+    record = holdout_report(spark, data_dir).select(
+        *[found.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in log.schema])
+    out = out or run_dir(spark, "run_log")
+    runlog.replace_run(log, record).write.mode("errorifexists").parquet(out)
+    return runlog.comparison(spark.read.parquet(out))
+
+
 # ---------------------------------------------------------------------- export
 def export_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Test rows with their customer's blended prediction, written as a header CSV folder."""
