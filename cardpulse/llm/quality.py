@@ -172,7 +172,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, sample: int = 10_000,
     """Fit a filter on ``docs``. ``labels`` has ``key`` and a boolean ``reject`` for some of them.
 
     Vote patterns are counted over all documents. The scorer learns from about ``sample`` of them, chosen by a
-    hash of their text, so that copies count once. Null and empty texts get votes without opinion. Without
+    hash of their text, so that copies count once, as rejected if any of them is. Null and empty texts get votes without opinion. Without
     documents the filter keeps all."""
     small_batches(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
@@ -197,7 +197,9 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, sample: int = 10_000,
     share = min(1.0, sample / counted["count"].sum())
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     learnt = (with_votes(chosen, F.xxhash64("text").alias("same"), features("text").alias("features"))
-              .select("same", "pattern", hand.alias("hand"), "features").dropDuplicates(["same"]).toPandas())
+              .select("same", "pattern", hand.alias("hand"), "features").groupBy("same")
+              .agg(F.first("pattern").alias("pattern"), F.coalesce(F.max(F.when(F.col("hand") != SILENT, F.col("hand"))), F.lit(SILENT)).alias("hand"),
+                   F.first("features").alias("features")).toPandas().sort_values("same", ignore_index=True))
     silent, kept = (learnt["pattern"] == 0) & (learnt["hand"] == SILENT), learnt["hand"] == KEEP
     if kept.any():  # documents nobody has judged may hide faults that only hand-made labels know; those kept by hand stand in for them
         times = np.where(kept, 1 + silent.sum() / kept.sum(), 1.0)[~silent]
