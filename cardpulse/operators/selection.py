@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,14 @@ def catalog(mcc_codes: list[int], detail_codes: list[int], type_codes: list[int]
     return out
 
 
+def codes_in(features: list[str]) -> dict[str, list[int]]:
+    """The codes in feature names, by the code list that yields such features: 'mcc', 'mcc_detail' or 'tr'."""
+    kinds = {"mcc": ("mcc", ["cnt", "mean", "std", "share"]), "mcc_detail": ("mcc", MCC_TIME_SUFFIXES + MCC_DEPTH_SUFFIXES),
+             "tr": ("tr", ["cnt", "mean", "share"])}
+    return {kind: [int(m[1]) for f in features if (m := re.fullmatch(rf"{prefix}([0-9]+)_(?:{'|'.join(suffixes)})", f))]
+            for kind, (prefix, suffixes) in kinds.items()}
+
+
 def catalog_frame(spark: SparkSession, entries: list[tuple[str, str]]) -> DataFrame:
     return spark.createDataFrame([(i + 1, n, g) for i, (n, g) in enumerate(entries)],
                                  "position int, feature string, grp string")

@@ -373,12 +373,13 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
-    """The matrix projected onto the k most important of its features, in ranked order."""
+    """The k most important features of every customer, in ranked order.
+
+    Features of codes outside the fitted lists are computed like the others."""
+    ranked = selection.top_features(side_table(spark, data_dir, "feature_importance"), k)
+    names = [r["feature"] for r in ranked.orderBy("rank").collect()]
     tx, scores, schema = feature_inputs(spark, data_dir)
-    matrix = feature_matrix.feature_matrix(tx, scores, schema, CONFIG)
-    known = spark.createDataFrame([(n,) for n in schema.names], "feature string")
-    imp = side_table(spark, data_dir, "feature_importance").join(F.broadcast(known), "feature")
-    names = [r["feature"] for r in selection.top_features(imp, k).orderBy("rank").collect()]
+    matrix = feature_matrix.feature_matrix(tx, scores, schema.with_codes_of(names), CONFIG)
     return selection.select_features(matrix, names)
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.config import FeatureConfig, TrainConfig
+from cardpulse.operators import categories
 from cardpulse.plans import feature_matrix, jobs, train_score, training
 from tests.frames import to_pandas
 
@@ -106,3 +107,18 @@ def test_new_customers_are_scored_without_labels_and_training_rows(spark, sf0001
     want = to_pandas(run.predictions).set_index("customer_id").sort_index()
     assert len(got) and got.index.equals(want.index)
     np.testing.assert_allclose(got.prediction_proba, want.prediction_proba, atol=1e-9)
+
+
+def test_selected_features_of_codes_outside_the_fitted_lists(spark, sf0001):
+    ranked = [r["feature"] for r in jobs.top_features(spark, sf0001).orderBy("rank").collect()]
+    chosen = jobs.select_features(spark, sf0001)
+    assert chosen.columns == ranked
+    tx = jobs.transactions(spark, sf0001)
+    codes = jobs.fitted_codes(tx)
+    assert 2523 not in codes["mcc_detail"] and 3741 not in codes["mcc"] and 2629 not in codes["tr"]
+    got = to_pandas(chosen.select("mcc2523_evening_ratio", "mcc3741_cnt", "tr2629_cnt"))
+    want = {"mcc2523_evening_ratio": (categories.mcc_time_profile(tx, [2523]), "evening_ratio"),
+            "mcc3741_cnt": (categories.mcc_pivot(tx, [3741]), "cnt"), "tr2629_cnt": (categories.type_pivot(tx, [2629]), "cnt")}
+    for name, (table, column) in want.items():
+        assert sorted(got[name]) == pytest.approx(sorted(to_pandas(table)[column]))
+        assert got[name].any()
