@@ -5,15 +5,19 @@ notices, forms and the like are known by their elements and names. A line's
 ratio is its characters for each tag in it; the ratios are smoothed along the
 page with a Gaussian, so a short paragraph shares in its neighbours' density, and
 split by a threshold between the two clusters of ratios. The smallest element that
-holds nearly all of the dense text is the article, and its lines are the result,
-short ones and headings included.
+holds nearly all of the dense text tells where the article is. The result is all
+lines of the article, main or content element around it, short ones and headings
+included. On a page that marks none, it is all lines but those outside that smallest
+element that are mostly links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,11 +31,26 @@ ASIDE = {"nav", "footer", "aside", "form", "script", "style", "noscript", "templ
 NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|menu|nav|navbar|navigation|breadcrumbs?|sidebar|"
                    r"footer|comments?|disqus|replies|respond|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
                    r"contentinfo|complementary|search|login|widget)(?:$|[\s_-])")
+#: Elements that hold articles, and words in class, id or role that mark the same.
+HOLDERS = {"article", "main"}
+CONTENT = re.compile(r"(?i)(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])")
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+CELLS = {"td", "th"}
+ROWS = CELLS | {"tr"}
+GROUPS = ROWS | {"thead", "tbody", "tfoot", "colgroup", "caption"}
 #: Elements whose end may be missing; they never hold an article.
-LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "thead", "tbody", "tfoot", "colgroup"}
+LOOSE = GROUPS | {"p", "li", "dt", "dd", "option"}
+
+class _Open(NamedTuple):
+    """An element that has not ended: its number (0 for inline and loose ones), and whether it lies in page furniture or in an article's holder."""
+
+    tag: str
+    number: int
+    out: bool
+    held: bool
 
 
 class _Lines(HTMLParser):
@@ -39,30 +58,57 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.open: list[_Open] = []
+        self.now: Counter[str] = Counter()
+        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
         self.held: list[str] = []
-        self.tags = self.count = 0
+        self.tags = self.count = self.linked = 0
+        self.link = False
+        #: Elements that hold articles by their tag or role (2) or another name (1), and articles in each element, not counting those within others.
+        self.holders: dict[int, int] = {}
+        self.articles: Counter[int] = Counter()
 
     def flush(self) -> None:
         text = " ".join("".join(self.held).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
+            heading = any(e.tag in HEADINGS for e in self.open[-3:])
+            self.lines.append((text, self.tags, tuple(e.number for e in self.open if e.number), 2 * self.linked > len(text) and not heading))
             self.tags = 0
-        self.held = []
+        self.held, self.linked = [], 0
+
+    def furniture(self, tag: str, names: dict[str, str], held: bool) -> bool:
+        """Whether an element is no part of an article, by its tag and names."""
+        if tag in ASIDE or tag == "header" and not held:
+            return True
+        if tag in HOLDERS or tag in ("html", "body"):
+            return False
+        return bool(NAMES.search(" ".join(names.values())))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.flush()
+        if tag == "a":
+            self.link = True
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        inside = any(t in ("article", "main") for t, _, _ in self.open)
-        out = tag in ASIDE or tag == "header" and not inside or tag not in ("html", "body", "article", "main") and bool(NAMES.search(named))
-        if out or tag not in INLINE and tag not in LOOSE:
+        names = {k: v for k, v in attrs if k in ("class", "id", "role") and v}
+        above = self.open[-1] if self.open else _Open("", 0, False, False)
+        out = self.furniture(tag, names, above.held)
+        if tag in INLINE and not out:
+            return
+        number, rank = 0, 0
+        if tag not in INLINE and tag not in LOOSE:
             self.count += 1
-            self.open.append((tag, self.count, out or bool(self.open and self.open[-1][2])))
+            number = self.count
+            if not (out or above.out) and tag not in ("html", "body"):
+                rank = 2 if tag in HOLDERS or names.get("role") in HOLDERS else int(bool(CONTENT.search(" ".join(names.values()))))
+        self.open.append(_Open(tag, number, out or above.out, above.held or rank > 0))
+        self.now[tag] += 1
+        if rank:
+            self.holders[number] = rank
+            if tag == "article" and self.now[tag] == 1:
+                self.articles.update(e.number for e in self.open)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.tags += 1
@@ -73,16 +119,24 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.flush()
+        if tag == "a":
+            self.link = False
+        if not self.now[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 if tag in INLINE:
                     self.flush()
+                self.now.subtract(e.tag for e in self.open[i:])
                 del self.open[i:]
                 break
+            if tag in LOOSE and self.open[i].tag in {"ul", "ol", "menu", "dl", "table"}:
+                break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1].out):
             self.held.append(data)
+            self.linked += len(data) * self.link
 
 
 def _dense(ratio: np.ndarray, spread: float) -> np.ndarray:
@@ -110,14 +164,22 @@ def main_text(html: str | None, spread: float = 1.0, share: float = 0.9) -> str:
     page.flush()
     if not page.lines:
         return ""
-    size = np.array([len(t) for t, _, _ in page.lines], float)
-    dense = _dense(size / np.array([max(1, n) for _, n, _ in page.lines]), spread)
+    size = np.array([len(t) for t, *_ in page.lines], float)
+    dense = _dense(size / np.array([max(1, n) for _, n, *_ in page.lines]), spread)
     inside: dict[int, float] = {0: 0.0}
-    for (_, _, around), n, chosen in zip(page.lines, size, dense, strict=True):
+    path: dict[int, tuple[int, ...]] = {0: ()}
+    for (_, _, around, _), n, chosen in zip(page.lines, size, dense, strict=True):
         for element in (0, *around):
             inside[element] = inside.get(element, 0.0) + n * chosen
-    article = max(e for e, n in inside.items() if n >= share * inside[0])
-    return " ".join(t for t, _, around in page.lines if article in (0, *around))
+        if around:
+            path[around[-1]] = around
+    core = max(e for e, n in inside.items() if n >= share * inside[0])
+    above = next(a[:a.index(core) + 1] for a in path.values() if core in a) if core else ()
+    fits = [e for e in above if e in page.holders and page.articles[e] <= max(1, page.articles[core])]
+    if fits:
+        article = max(fits, key=lambda e: (page.holders[e], -e))
+        return " ".join(t for t, _, around, _ in page.lines if article in around)
+    return " ".join(t for t, _, around, linked in page.lines if core in (0, *around) or not linked)
 
 
 def page_texts(pages: DataFrame, html: str = "html") -> DataFrame:

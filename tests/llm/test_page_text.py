@@ -32,6 +32,19 @@ def test_odd_pages():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+LONG = "a long paragraph with a great many words and no tags in it " * 20
+
+
+def test_headings_and_sections_beside_the_longest_text_stay():
+    long = LONG.strip()
+    menu = '<div><a href="/">Home</a></div>'
+    body = f"<h1>Title</h1><div><p>{LONG}</p></div><div><h2>More</h2><p>Short end.</p></div>"
+    for start, end in (("<article>", "</article>"), ("<main>", "</main>"), ('<div class="post">', "</div>"), ("<div>", "</div>"), ("", "")):
+        assert main_text(f"<body>{menu}{start}{body}{end}</body>") == f"Title {long} More Short end."
+    assert main_text(f"<main><h1>Title</h1><article><p>{LONG}</p></article></main>") == f"Title {long}"
+    assert main_text(f"<main><article><p>{LONG}</p></article><article><p>Next one</p></article></main>") == long
+
+
 def test_stored_pages_give_their_article_element(spark):
     pages = spark.read.parquet(f"{scale_dir('odd')}/pages.parquet")
     found = (re.search(r"<article>(.*?)</article>", p.html or "", re.S) for p in pages.collect())
