@@ -31,6 +31,8 @@ ASIDE = {"nav", "footer", "aside", "form", "script", "style", "noscript", "templ
 NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|menu|nav|navbar|navigation|breadcrumbs?|sidebar|"
                    r"footer|comments?|disqus|replies|respond|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
                    r"contentinfo|complementary|search|login|widget)(?:$|[\s_-])")
+#: An id of these alone marks a discussion. Other ids of sections within an article are made from their titles.
+TALK = re.compile(r"(?i)(?:comments?|disqus|disqus[_-]thread|replies|respond)")
 #: Elements that hold articles, and words in class, id or role that mark the same.
 HOLDERS = {"article", "main"}
 CONTENT = re.compile(r"(?i)(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])")
@@ -43,6 +45,16 @@ ROWS = CELLS | {"tr"}
 GROUPS = ROWS | {"thead", "tbody", "tfoot", "colgroup", "caption"}
 #: Elements whose end may be missing; they never hold an article.
 LOOSE = GROUPS | {"p", "li", "dt", "dd", "option"}
+#: Elements that a start tag ends, and those around them beyond which it ends none.
+LISTS = {"ul", "ol", "menu", "dl", "table"}
+ENDS = {"li": ({"li"}, LISTS | CELLS), "dt": ({"dt", "dd"}, LISTS | CELLS), "dd": ({"dt", "dd"}, LISTS | CELLS), "option": ({"option"}, {"select"}),
+        "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": (ROWS, {"table"}),
+        "body": ({"head"}, set()), **dict.fromkeys(("thead", "tbody", "tfoot"), (GROUPS, {"table"}))}
+#: Start tags that end an open paragraph.
+BLOCKS = HEADINGS | HOLDERS | LISTS | (LOOSE - {"option"}) | {
+    "address", "aside", "blockquote", "center", "details", "dialog", "div", "fieldset", "figcaption", "figure", "footer", "form", "header",
+    "hgroup", "hr", "nav", "pre", "search", "section", "summary"}
+
 
 class _Open(NamedTuple):
     """An element that has not ended: its number (0 for inline and loose ones), and whether it lies in page furniture or in an article's holder."""
@@ -76,18 +88,41 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.held, self.linked = [], 0
 
+    def end(self, tags: set[str], around: set[str]) -> None:
+        """End the outermost open element of ``tags`` that no element of ``around`` separates from here."""
+        if not any(self.now[t] for t in tags):
+            return
+        cut = None
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i].tag in around:
+                break
+            if self.open[i].tag in tags:
+                cut = i
+        if cut is not None:
+            self.now.subtract(e.tag for e in self.open[cut:])
+            del self.open[cut:]
+
     def furniture(self, tag: str, names: dict[str, str], held: bool) -> bool:
         """Whether an element is no part of an article, by its tag and names."""
         if tag in ASIDE or tag == "header" and not held:
             return True
         if tag in HOLDERS or tag in ("html", "body"):
             return False
-        return bool(NAMES.search(" ".join(names.values())))
+        kind, own = f"{names.get('class', '')} {names.get('role', '')}", names.get("id", "").strip()
+        if tag in HEADINGS or tag in LOOSE or tag in INLINE:
+            return bool(NAMES.search(kind))
+        if tag == "section" or "section" in kind.split():
+            return bool(NAMES.search(kind) or TALK.fullmatch(own) or not held and NAMES.fullmatch(own))
+        return bool(NAMES.search(f"{kind} {own}"))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.flush()
+        if tag in BLOCKS:
+            self.end({"p"}, BLOCKS - {"p"})
+        if tag in ENDS:
+            self.end(*ENDS[tag])
         if tag == "a":
             self.link = True
         if tag in VOID:
@@ -130,7 +165,7 @@ class _Lines(HTMLParser):
                 self.now.subtract(e.tag for e in self.open[i:])
                 del self.open[i:]
                 break
-            if tag in LOOSE and self.open[i].tag in {"ul", "ol", "menu", "dl", "table"}:
+            if tag in LOOSE and self.open[i].tag in LISTS:
                 break
 
     def handle_data(self, data: str) -> None:

@@ -45,6 +45,19 @@ def test_headings_and_sections_beside_the_longest_text_stay():
     assert main_text(f"<main><article><p>{LONG}</p></article><article><p>Next one</p></article></main>") == long
 
 
+def test_names_made_from_titles_are_no_page_furniture():
+    page = (f'<article><p>{LONG}</p><h2 id="related-work">Related work</h2><p>One.</p><section id="search-methods"><h2>Search methods</h2><p>Two.</p>'
+            '</section><div class="section" id="login"><p id="notice">Three.</p></div><div id="related-posts">Read on</div></article>')
+    assert main_text(page) == f"{LONG}Related work One. Search methods Two. Three."
+
+
+def test_elements_without_an_end_tag_end_where_the_next_begins():
+    for page in ('<p class="ad">Buy<p>{}', '<p class="ad">Buy<div>{}</div>', '<ul><li class="ad">Buy<li>{}</ul>', '<dl><dt class="ad">Buy<dd>{}</dl>',
+                 '<table><tr><td class="ad">Buy<td>{}</table>', '<table><tr class="ad"><td>Buy<tr><td>{}</table>'):
+        assert main_text(f"<article>{page.format(LONG)}</article>") == LONG.strip()
+    assert main_text(f'<article><p>{LONG}</p><ul><li class="menu"><ul><li>Home</li><li>News</li></ul>Other</li></ul></article>') == LONG.strip()
+
+
 def test_stored_pages_give_their_article_element(spark):
     pages = spark.read.parquet(f"{scale_dir('odd')}/pages.parquet")
     found = (re.search(r"<article>(.*?)</article>", p.html or "", re.S) for p in pages.collect())
