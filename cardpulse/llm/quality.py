@@ -10,6 +10,7 @@ beginnings and the labellers' votes, which then judges every document by its tex
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.llm.staging import small_batches
+from cardpulse.llm.staging import small_batches, stage
 from cardpulse.llm.words import ALPHANUMERIC, Words, fingerprints, pieces, scan
 
 #: Abuse in English. Labelled documents teach the scorer that of other languages.
@@ -28,6 +29,8 @@ SMALL = np.isin(np.arange(256), range(97, 123))
 BITS = 20
 #: Votes.
 KEEP, SILENT, REJECT = 0, 1, 2
+#: Texts without a hand-made label that a labeller rejects.
+VOTED = 3
 #: The labellers look for clear faults: of good documents they reject this share at most.
 FALSE_ALARMS = 0.005
 LABELLERS = ("symbols", "capitals", "repeats", "variety", "insults")
@@ -123,15 +126,25 @@ def fit_scorer(features: list[np.ndarray], bad: np.ndarray, times: np.ndarray, r
     """The features that count, their weights, and the bias, by logistic regression on likelihoods.
 
     Each document counts ``times`` times. Only features that differ between good and bad documents by four standard errors get a weight, so the many
-    others of a long text cannot add up."""
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    column = np.concatenate([*features, np.empty(0, np.int64)]).astype(np.int64)
-    of_bad, of_all = np.bincount(column, (bad * times)[row], 1 << BITS), np.bincount(column, times[row], 1 << BITS)
-    share, n = of_all / max(1, times.sum()), np.array([((1 - bad) * times).sum(), (bad * times).sum()]) + 0.5
-    error = np.sqrt(share * (1 - share) * (1 / n).sum()) + 1e-12
-    chosen = (np.abs(of_bad / n[1] - (of_all - of_bad) / n[0]) > 4 * error) & (of_all >= 5)
-    used, keep = np.flatnonzero(chosen), chosen[column]
-    row, column = row[keep], np.searchsorted(used, column[keep])
+    others of a long text cannot add up. The errors follow from the documents at hand, however many others these stand for."""
+    of_bad, of_all, found = np.zeros((3, 1 << BITS))
+    blocks = [slice(i, i + 1000) for i in range(0, len(features), 1000)]
+    for block in blocks:
+        column, size = np.concatenate(features[block]), [len(f) for f in features[block]]
+        of_bad += np.bincount(column, np.repeat((bad * times)[block], size), 1 << BITS)
+        of_all += np.bincount(column, np.repeat(times[block], size), 1 << BITS)
+        found += np.bincount(column, minlength=1 << BITS)
+    weights = np.stack([(1 - bad) * times, bad * times])
+    n = weights.sum(1) + 0.5
+    real = n ** 2 / ((weights ** 2).sum(1) + 0.5)
+    of_good, of_bad = (of_all - of_bad) / n[0], of_bad / n[1]
+    share = np.clip((of_good * real[0] + of_bad * real[1]) / real.sum(), 0, 1)
+    error = np.sqrt(share * (1 - share) * (1 / real).sum()) + 1e-12
+    chosen = (np.abs(of_bad - of_good) > 4 * error) & (found >= 5)
+    used = np.flatnonzero(chosen)
+    kept = [f[chosen[f]] for f in features]
+    row = np.repeat(np.arange(len(kept)), [len(f) for f in kept])
+    column = np.searchsorted(used, np.concatenate([*kept, np.empty(0, np.int32)]))
     weight = np.append(np.zeros(len(used)), np.log(n[1] / n[0]))
     momentum, scale = np.zeros(len(weight)), np.zeros(len(weight))
     for step in range(1, rounds + 1):  # Adam over the whole sample
@@ -171,40 +184,41 @@ class Filter(NamedTuple):
 def fit(docs: DataFrame, labels: DataFrame | None = None, sample: int = 10_000, key: str = "doc_id", text: str = "text") -> Filter:
     """Fit a filter on ``docs``. ``labels`` has ``key`` and a boolean ``reject`` for some of them.
 
-    Vote patterns are counted over all documents. The scorer learns from about ``sample`` of them, chosen by a
-    hash of their text, so that copies count once, as rejected if any of them is. Null and empty texts get votes without opinion. Without
-    documents the filter keeps all."""
+    Vote patterns are counted over all documents. The scorer learns from distinct texts: about ``sample`` each of those rejected by hand, those kept
+    by hand, and the others with votes, or all where there are fewer. Copies count once, as rejected if any of them is. Null and empty texts get
+    votes without opinion. Without documents the filter keeps all."""
     small_batches(docs.sparkSession)
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key).alias("id"), body.alias("text"))
-    hand = F.lit(SILENT)
+    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    vote, features = F.arrow_udf(vote_pattern, "int"), F.arrow_udf(text_features, "array<int>")
+    judged, hand = rows.select("id", F.xxhash64("text").alias("same"), vote("text").alias("pattern")), F.lit(SILENT)
     if labels is not None:
-        labels = labels.groupBy(F.col(key).alias("id")).agg(F.bool_or("reject").alias("reject"))
+        judged = judged.join(labels.groupBy(F.col(key).alias("id")).agg(F.bool_or("reject").alias("reject")), "id", "left")
         hand = F.when(F.col("reject"), REJECT).when(~F.col("reject"), KEEP).otherwise(SILENT)
+    judged = stage(judged.select("same", "pattern", hand.alias("hand")), "quality-votes")
 
-    vote, features = F.arrow_udf(vote_pattern, "int"), F.arrow_udf(text_features, "array<int>")
-
-    def with_votes(df: DataFrame, *more: Column) -> DataFrame:
-        df = df.select("id", vote("text").alias("pattern"), *more)
-        return df.join(labels, "id", "left") if labels is not None else df
-
-    counted = with_votes(rows).groupBy("pattern", hand.alias("hand")).count().toPandas()
+    counted = judged.groupBy("pattern", "hand").count().toPandas()
     if not len(counted):
         return Filter(np.empty(0, np.int64), np.empty(0), -10.0)
     rejects = counted["pattern"].to_numpy(np.int64)[:, None] >> np.arange(len(LABELLERS)) & 1
     bad, _ = estimate(np.column_stack([np.where(rejects, REJECT, SILENT), counted["hand"]]), counted["count"].to_numpy(float))
     likelihood = dict(zip(zip(counted["pattern"], counted["hand"], strict=True), bad, strict=True))
-    share = min(1.0, sample / counted["count"].sum())
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    learnt = (with_votes(chosen, F.xxhash64("text").alias("same"), features("text").alias("features"))
-              .select("same", "pattern", hand.alias("hand"), "features").groupBy("same")
-              .agg(F.first("pattern").alias("pattern"), F.coalesce(F.max(F.when(F.col("hand") != SILENT, F.col("hand"))), F.lit(SILENT)).alias("hand"),
-                   F.first("features").alias("features")).toPandas().sort_values("same", ignore_index=True))
-    silent, kept = (learnt["pattern"] == 0) & (learnt["hand"] == SILENT), learnt["hand"] == KEEP
-    if kept.any():  # documents nobody has judged may hide faults that only hand-made labels know; those kept by hand stand in for them
-        times = np.where(kept, 1 + silent.sum() / kept.sum(), 1.0)[~silent]
-        learnt = learnt[~silent]
-    else:
-        times = np.ones(len(learnt))
-    bad = np.array([likelihood[k] for k in zip(learnt["pattern"], learnt["hand"], strict=True)])
-    return Filter(*fit_scorer(learnt["features"].tolist(), bad, times))
+
+    texts = (judged.groupBy("same").agg(F.first("pattern").alias("pattern"), F.coalesce(F.max(F.when(F.col("hand") != SILENT, F.col("hand"))), F.lit(SILENT)).alias("hand"))
+             .withColumn("kind", F.when((F.col("hand") == SILENT) & (F.col("pattern") != 0), VOTED).otherwise(F.col("hand"))))
+    sizes = {r["kind"]: r["count"] for r in texts.groupBy("kind").count().collect()}
+    stands_for = dict(sizes)
+    if KEEP in sizes:  # documents nobody has judged may hide faults that only hand-made labels know; those kept by hand stand in for them
+        stands_for[KEEP] += stands_for.pop(SILENT, 0)
+    part = F.pmod("same", F.lit(1 << 30))
+    wanted = [(F.col("kind") == k) & (part < int(min(1.0, sample / sizes[k]) * (1 << 30))) for k in stands_for]
+    chosen = texts.where(reduce(Column.__or__, wanted))
+    learnt = (rows.select(F.xxhash64("text").alias("same"), "text").join(F.broadcast(chosen), "same")
+              .groupBy("same", "pattern", "hand", "kind").agg(F.first("text").alias("text"))
+              .select("same", "pattern", "hand", "kind", features("text").alias("features")).toArrow().sort_by("same"))
+    lists = learnt["features"].combine_chunks()
+    codes = np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])
+    learnt = learnt.drop_columns(["features"]).to_pandas()
+    taken = learnt["kind"].value_counts()
+    times = np.array([stands_for[k] / taken[k] for k in learnt["kind"]], float)
+    bad = np.array([likelihood.get((p, h), float(h == REJECT)) for p, h in zip(learnt["pattern"], learnt["hand"], strict=True)])
+    return Filter(*fit_scorer(codes, bad, times))

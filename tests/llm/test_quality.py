@@ -46,6 +46,16 @@ def test_abuse_is_learnt_from_labels_and_odd_texts_stay(spark):
     assert {KEEP, SILENT, REJECT} == {0, 1, 2}
 
 
+def test_few_labels_in_a_large_corpus_all_teach(spark):
+    # The abusive word is made up for the test.
+    r = random.Random(5)
+    texts = [prose(r, 40) for _ in range(2400)] + [f"{prose(r, 20)} grumbok {prose(r, 20)}" for _ in range(80)]
+    docs = table(spark, texts)
+    labels = docs.where("doc_id < 100 or doc_id >= 2440").select("doc_id", F.col("text").contains("grumbok").alias("reject"))
+    judged = docs.select("text", (fit(docs, labels, sample=150).likelihood("text") > 0.5).alias("bad")).collect()
+    assert [x.bad for x in judged] == ["grumbok" in x.text for x in judged]
+
+
 def test_odd_tables(spark):
     docs = table(spark, ["one two", None])
     for known in (docs, docs.limit(0), docs.union(docs)):
