@@ -12,6 +12,7 @@ are shuffled, and a source with most of the rows is as evenly spread as any.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpulse.llm.staging import stage
+from cardpulse.llm.staging import numbered, stage, with_rank
 from cardpulse.llm.subwords import encoder
 from cardpulse.llm.words import pieces
 
@@ -39,42 +40,81 @@ def served(position: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return done
 
 
-def cuts(a: int, b: int, queue: int, totals: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def place(token: np.ndarray, queue: int, totals: np.ndarray) -> np.ndarray:
+    """Position among all tokens at which a source's tokens are served, the inverse of ``served``."""
+    due = ((token + 0.5) / totals[queue])[:, None]
+    earlier = np.arange(len(totals)) < queue
+    ahead = np.clip(np.floor(due * totals + 0.5), 0, totals).astype(np.int64)
+    while True:
+        last, following = (ahead - 0.5) / totals, (ahead + 0.5) / totals
+        more = (ahead < totals) & ((following < due) | (following == due) & earlier)
+        less = (ahead > 0) & ((last > due) | (last == due) & ~earlier)
+        if not (more | less).any():
+            return ahead.sum(1)
+        ahead += more.astype(np.int64) - less
+
+
+def groups(totals: np.ndarray, width: int) -> list[np.ndarray]:
+    """Totals of at most ``width`` groups, of the up to ``width`` groups in each, and so on down to the sources."""
+    levels = [totals]
+    while len(levels[0]) > width:
+        levels.insert(0, np.add.reduceat(levels[0], np.arange(0, len(levels[0]), width)))
+    return levels
+
+
+def way(source: int, levels: list[np.ndarray], width: int) -> list[tuple[np.ndarray, int]]:
+    """For each level, the totals of the queues that take turns there, and which of them leads to the source."""
+    at = [source // width ** k for k in reversed(range(len(levels)))]
+    return [(totals[i - i % width:i - i % width + width], i % width) for totals, i in zip(levels, at, strict=True)]
+
+
+def cuts(a: int, b: int, turns: list[tuple[np.ndarray, int]], window: int, step: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows that hold tokens a to b of a source: their numbers, the source's first token in each, and its place there."""
-    scale, n = totals.sum() / totals[queue], int(-(-totals.sum() // window))
-    slack = len(totals) + window
-    low = max(0, int((a * scale - slack - scale) // window))
-    high = min(n, int((b * scale + slack + scale) // window) + 1)
-    numbers = np.arange(low, high + 1)
-    state = served(np.minimum(numbers * window, totals.sum()), totals)
-    ahead = np.diff(state, axis=0)[:, :queue].sum(1)
-    own = state[:, queue]
-    keep = (own[1:] > a) & (own[:-1] < b) & (own[1:] > own[:-1])
-    return numbers[:-1][keep], own[:-1][keep], ahead[keep]
-
-
-def _tokenise(tokenizer: str, end: int, names: list[str]):
+    if b - a > step:
+        parts = [np.stack(cuts(x, min(x + step, b), turns, window)) for x in range(a, b, step)]
+        return tuple(np.unique(np.concatenate(parts, axis=1), axis=1))
+    total = int(turns[0][0].sum())
+
+    def number(token: np.ndarray) -> np.ndarray:
+        for totals, queue in reversed(turns):
+            token = place(token, queue, totals)
+        return token // window
+
+    low, high = number(np.array([a, b - 1]))
+    near = np.arange(low - 1, high + 2) if high - low < b - a else np.unique(number(np.arange(a, b))[:, None] + [-1, 0, 1])
+    near = near[(near >= 0) & (near * window < total)]
+    edges = np.union1d(near, near + 1)
+    own, ahead = np.minimum(edges * window, total), np.zeros(len(edges) - 1, np.int64)
+    for totals, queue in turns:
+        state = served(own, totals)
+        ahead += np.diff(state, axis=0)[:, :queue].sum(1)
+        own = state[:, queue]
+    keep = (own[1:] > a) & (own[:-1] < b) & (own[1:] > own[:-1]) & (np.diff(edges) == 1)
+    return edges[:-1][keep], own[:-1][keep], ahead[keep]
+
+
+def _tokenise(tokenizer: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, part = encoder(tokenizer), TaskContext.get().partitionId()
-        tail, where = np.array([end], codes.dtype).tobytes(), {s: i for i, s in enumerate(names)}
-        served_here = [0] * (len(names) + 1)
+        tail, served_here = np.array([end], codes.dtype).tobytes(), Counter()
         for batch in batches:
             for rows in pieces(batch, "text"):
                 ids = [x + tail for x in codes.encode([t or "" for t in rows["text"].to_pylist()])]
-                queues = [where.get(s, len(names)) for s in rows["source"].to_pylist()]
                 starts = []
-                for q, x in zip(queues, ids, strict=True):
-                    starts.append(served_here[q])
-                    served_here[q] += len(x) // codes.dtype.itemsize
+                for s, x in zip(rows["source"].to_pylist(), ids, strict=True):
+                    starts.append(served_here[s])
+                    served_here[s] += len(x) // codes.dtype.itemsize
                 yield pa.RecordBatch.from_arrays([
-                    rows["id"], pa.array([part] * len(ids), pa.int32()), pa.array(queues, pa.int32()), pa.array(starts, pa.int64()),
+                    rows["id"], pa.array([part] * len(ids), pa.int32()), rows["source"], pa.array(starts, pa.int64()),
                     pa.array([len(x) // codes.dtype.itemsize for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                    ["id", "part", "queue", "start", "n", "ids"])
+                    ["id", "part", "source", "start", "n", "ids"])
         codes.forget()
     return run
 
 
-def _cut(totals: np.ndarray, window: int):
+def _cut(totals: np.ndarray, window: int, width: int):
+    levels = groups(totals, width)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pieces(batch, "ids"):
@@ -85,11 +125,11 @@ def _cut(totals: np.ndarray, window: int):
         ids = rows["ids"].to_pylist()
         out = []
         for q in np.unique(queue):
-            mine = np.flatnonzero(queue == q)
+            mine, turns = np.flatnonzero(queue == q), way(int(q), levels, width)
             mine = mine[np.argsort(start[mine], kind="stable")]
             for run in np.split(mine, np.flatnonzero(start[mine][1:] != (start[mine] + n[mine])[:-1]) + 1):
                 lo, hi = start[run[0]], start[run[-1]] + n[run[-1]]
-                number, first, ahead = cuts(lo, hi, q, totals, window)
+                number, first, ahead = cuts(lo, hi, turns, window)
                 edges = np.union1d(start[run], np.maximum(first, lo))
                 doc, at = np.searchsorted(start[run], edges, "right") - 1, np.searchsorted(first, edges, "right") - 1
                 out.append(np.stack([run[doc], edges - start[run][doc], np.diff(edges, append=hi), number[at],
@@ -109,24 +149,20 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 1, window: int = 2048, key:
     """One row per piece: ``key``, start and length in its document, doc_tokens, sequence_id, offset, token_ids.
 
     Every text is encoded, and ``end`` follows it; a null text is empty. Each token lies in one piece, every
-    window but the last is full, and each holds its share of every source, to the token. The ``queues`` - 1
-    sources with most rows have a queue each; the others, and null, share one. Rows that repeat a key are
-    documents of their own, and other columns are ignored. No rows give no rows. token_ids are little-endian
-    unsigned 32-bit integers."""
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"))
-    common = docs.where("source is not null").groupBy("source").count().orderBy(F.desc("count"), "source").limit(queues - 1)
-    names = [r["source"] for r in common.collect()]
+    window but the last is full, and each holds its share of every source, to a few tokens. Null is a source too.
+    Up to ``queues`` sources take turns with each other; more form groups that take turns, and share their group's
+    turns in the same way. Rows that repeat a key are documents of their own, and other columns are ignored. No rows
+    give no rows. token_ids are little-endian unsigned 32-bit integers."""
+    name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), name.alias("source"))
     kind = docs.schema["id"].dataType.simpleString()
-    tokens = stage(docs.mapInArrow(_tokenise(tokenizer, end, names),
-                                   f"id {kind}, part int, queue int, start bigint, n bigint, ids binary"), "packing-tokens")
-    sums = tokens.groupBy("part", "queue").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("queue").orderBy("part")
-    sums = stage(sums.withColumn("before", F.sum("n").over(order) - F.col("n")), "packing-offsets")
-    sizes = dict(map(tuple, sums.groupBy("queue").agg(F.sum("n")).collect()))
-    queues_used = sorted(sizes)
-    totals = np.array([sizes[q] for q in queues_used], dtype=np.int64)
-    number = F.array_position(F.array(*map(F.lit, queues_used)), F.col("queue")) - 1 if queues_used else F.lit(0)
-    placed = (tokens.join(sums.drop("n"), ["part", "queue"])
-              .select("id", number.cast("int").alias("queue"), (F.col("start") + F.col("before")).alias("start"), "n", "ids"))
-    return placed.mapInArrow(_cut(totals, window), f"id {kind}, start bigint, length bigint, doc_tokens bigint, "
+    tokens = stage(docs.mapInArrow(_tokenise(tokenizer, end), f"id {kind}, part int, source string, start bigint, n bigint, ids binary"), "packing-tokens")
+    order = Window.partitionBy("source").orderBy("part")
+    sums = stage(tokens.groupBy("part", "source").agg(F.sum("n").alias("n")).withColumn("before", F.sum("n").over(order) - F.col("n")), "packing-offsets")
+    sources = with_rank(numbered(sums.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source"), "packing-sources"))
+    totals = sources.select("rank", "n").toArrow().sort_by("rank")["n"].to_numpy()
+    offsets = sums.drop("n").join(sources.select("source", F.col("rank").alias("queue")), "source")
+    placed = (tokens.join(offsets, ["part", "source"])
+              .select("id", "queue", (F.col("start") + F.col("before")).alias("start"), "n", "ids"))
+    return placed.mapInArrow(_cut(totals, window, queues), f"id {kind}, start bigint, length bigint, doc_tokens bigint, "
                              "sequence_id bigint, offset bigint, token_ids binary").withColumnRenamed("id", key)

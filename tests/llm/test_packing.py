@@ -54,6 +54,19 @@ def test_every_token_lies_in_one_piece_and_windows_are_full(spark):
             assert abs(sum(p.length for p in whole if p.sequence_id == k and source[p.doc_id] == s) - 256 * part) < 3
 
 
+def test_each_of_many_sources_is_spread_evenly(spark):
+    r = random.Random(6)
+    docs = table(spark, [prose(r, r.choice([20, 60, 900])) for _ in range(120)]).selectExpr("doc_id", "text", "concat('site', doc_id % 40) source")
+    source = {x.doc_id: x.source for x in docs.collect()}
+    pieces = pack(docs, PATH, window=1024, queues=4).collect()
+    share, windows, total = Counter(), Counter(), sum(p.length for p in pieces)
+    for p in pieces:
+        share[source[p.doc_id]] += p.length / total
+        windows[p.sequence_id, source[p.doc_id]] += p.length
+    assert len(share) == 40 and total > 10 * 1024
+    assert all(abs(windows[k, s] - 1024 * part) < 6 for k in range(total // 1024) for s, part in share.items())
+
+
 def test_no_documents_and_repeated_rows(spark):
     assert pack(table(spark, ["a"]).limit(0), PATH).count() == 0
     twice = table(spark, ["a b c"]).union(table(spark, ["a b c"]))
