@@ -2,7 +2,7 @@
 
 A text column is scanned as one run of UTF-8 bytes. A word is a maximal run of
 bytes of one class, and never crosses from one text into the next. A-Z count as
-a-z in fingerprints. Equal words have equal fingerprints; different words share
+a-z in fingerprints, unless asked for exact ones. Equal words have equal fingerprints; different words share
 one with a chance of about 2**-64 a pair.
 """
 
@@ -22,7 +22,8 @@ NOT_SPACE = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_EXACT_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_CODES = _EXACT_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 _STEPS = np.random.default_rng(8).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _BLOCK = 1 << 19
@@ -61,8 +62,9 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray, exact: bool = False) -> np.ndarray:
     """Fingerprint of each data[start:end], by running sums over blocks of bytes. ``end`` never falls."""
+    codes = _EXACT_CODES if exact else _CODES
     out = np.empty(len(start), np.uint64)
     a = 0
     while a < len(start):
@@ -70,14 +72,14 @@ def fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
         b = max(a + 1, int(np.searchsorted(end, lo + _BLOCK, "right")))
         n = int(end[b - 1]) - lo
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_CODES[data[lo:lo + n]] * _power(_BASE, n), out=sums[1:])
+        np.cumsum(codes[data[lo:lo + n]] * _power(_BASE, n), out=sums[1:])
         s = start[a:b] - lo
         out[a:b] = (sums[end[a:b] - lo] - sums[s]) * _power(_INVERSE, n)[s]
         a = b
     return mix(out + (end - start).astype(np.uint64))
 
 
-def scan(texts: pa.Array, inside: np.ndarray) -> Words:
+def scan(texts: pa.Array, inside: np.ndarray, exact: bool = False) -> Words:
     """All words of ``texts``; a null text has none. ``inside``: the bytes of which words consist."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -91,7 +93,7 @@ def scan(texts: pa.Array, inside: np.ndarray) -> Words:
     before[edge[:-1]], after[edge[1:]] = False, False
     start = np.flatnonzero(word & ~before)
     end = np.flatnonzero(word & ~after) + 1
-    return Words(data, start, end, np.searchsorted(start, bounds), fingerprints(data, start, end))
+    return Words(data, start, end, np.searchsorted(start, bounds), fingerprints(data, start, end, exact))
 
 
 def pieces(batch: pa.RecordBatch, column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
