@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import curve_shards, decontamination, exact_duplicates, language_model, near_duplicates, packing, page_text, quality, secrets, token_files
+from cardpulse.llm import curve_shards, decontamination, exact_duplicates, language_model, near_duplicates, packing, page_text, quality, repetition, secrets, token_files, whitening
 from cardpulse.session import run_dir
 
 
@@ -99,3 +99,14 @@ def metadata_shards(spark: SparkSession, folder: str) -> DataFrame:
     return (curve_shards.curve_shards(rows, ["lang", "source", "size"], 40, "doc_id")
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project all embeddings on the four leading components of their distinct vectors, each scaled to variance one."""
+    return whitening.whiten(_read(spark, folder, "embeddings"))
+
+
+def repetitive_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by how much of it lies in repeated lines and runs of words."""
+    return (repetition.repetition(_read(spark, folder, "documents"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))

@@ -26,6 +26,7 @@ def test_secret_digests(spark):
 def test_every_document_has_a_row(spark):
     folder = scale_dir("odd")
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
-    for query in (queries.document_quality, queries.metadata_shards, queries.duplicate_texts, queries.token_table, queries.document_likelihoods):
+    for query in (queries.document_quality, queries.metadata_shards, queries.duplicate_texts, queries.token_table, queries.document_likelihoods,
+                  queries.repetitive_texts):
         assert query(spark, folder).count() == n
     assert queries.page_articles(spark, folder).count() == spark.read.parquet(f"{folder}/pages.parquet").count()
