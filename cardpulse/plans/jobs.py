@@ -23,7 +23,7 @@ from cardpulse.session import run_dir, stable_dir
 from cardpulse.sources.scores import input_key, materialize_scores
 from cardpulse.sources.tables import calendar_in_table_order, read_table, table_path, vector_dimension
 from cardpulse.sources.transactions import (
-    assert_consistent, clean, read_partitioned, read_raw, spread, stage, write_partitioned,
+    assert_consistent, clean, read_partitioned, read_raw, read_split_files, spread, stage, write_partitioned,
 )
 
 CONFIG = FeatureConfig()
@@ -188,6 +188,12 @@ def load_transactions(spark: SparkSession, data_dir: str, out: str | None = None
     return read_partitioned(spark, out)
 
 
+def import_split_files(spark: SparkSession, delivery: str, out: str | None = None) -> DataFrame:
+    """Load a delivery of one header CSV per split into the typed table, written partitioned by split."""
+    out = out or run_dir(spark, "imported_transactions")
+    return stage(clean(read_split_files(spark, delivery)), out)
+
+
 # ------------------------------------------------------------ target encoding
 def train_folds(labels: DataFrame, config: FeatureConfig = CONFIG) -> DataFrame:
     """(customer_id, gender, fold) of the training customers."""

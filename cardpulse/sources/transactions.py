@@ -3,6 +3,9 @@ validation and the typed table partitioned by split."""
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,26 +33,45 @@ CLEAN_COLUMNS = ["customer_id", "tr_datetime", "mcc_code", "tr_type", "amount",
                  "term_id_missing", "gender", "split"]
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the raw feed with the declared schema, binding columns by name.
+#: What an import needs of each file; the split is the file's own name.
+DELIVERED_COLUMNS = ["customer_id", "tr_datetime", "mcc_code", "tr_type", "amount", "term_id", "gender"]
 
-    Parquet binds by field name. A header CSV is read as text and then selected
-    by name, so reordered or extra columns are harmless.
-    """
-    if fmt == "parquet":
-        df = spark.read.schema(RAW_SCHEMA).parquet(path)
-    elif fmt == "csv":
-        text = (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", True).option("inferSchema", False).csv(path))
-        missing = [c for c in RAW_COLUMNS if c not in text.columns]
+#: Quotes are doubled inside quoted text and backslashes are plain, so any text keeps to its field.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read the raw feed with the declared schema, binding columns by name."""
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select(RAW_COLUMNS)
+
+
+def delivered_splits(spark: SparkSession, folder: str) -> list[str]:
+    """The names, without ending, of the CSV files in ``folder``. A file may be a folder of part files."""
+    root = folder.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(root)
+    inside = F.element_at(F.split(F.col("path"), re.escape(root.split("/")[-1]) + "/"), -1)
+    return sorted(r[0] for r in files.select(F.regexp_extract(inside, r"^([^/]+)\.csv(/|$)", 1)).distinct().collect() if r[0])
+
+
+def read_split_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a delivery of one header CSV per split: the needed columns by name, and ``split`` from the file's name.
+
+    Columns may come in any order, and others are ignored. A file without a needed column fails, and so does a part
+    file whose header differs from those of its set. A file is read by one task, as only its reader can tell a line
+    break in a text from the end of a row; large splits should come as sets of part files."""
+    splits = delivered_splits(spark, folder)
+    if not splits:
+        raise ValueError(f"no CSV files in {folder}")
+    parts = []
+    for split in splits:
+        path = f"{folder.rstrip('/')}/{split}.csv"
+        text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+        missing = [c for c in DELIVERED_COLUMNS if c not in text.columns]
         if missing:
-            raise ValueError(f"raw feed lacks columns {missing}")
-        df = text.select([F.col(f.name).try_cast(f.dataType).alias(f.name)
-                          if f.dataType != T.StringType() else F.col(f.name)
-                          for f in RAW_SCHEMA.fields])
-    else:
-        raise ValueError(f"unsupported format {fmt!r}")
-    return df.select(RAW_COLUMNS)
+            raise ValueError(f"{path} lacks columns {missing}")
+        parts.append(text.select(*[F.col(c).cast(RAW_SCHEMA[c].dataType).alias(c) for c in DELIVERED_COLUMNS], F.lit(split).alias("split")))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -69,10 +91,6 @@ def clean(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_clean(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return clean(read_raw(spark, path, fmt))
-
-
 def conflicting_customers(tx: DataFrame) -> DataFrame:
     """Customers with more than one label or more than one split."""
     return (tx.groupBy("customer_id")
