@@ -6,7 +6,7 @@ live here so that the standalone operators and the fused feature matrix agree.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Epsilon added to ratio denominators.
 EPS = 1e-6
@@ -50,15 +50,16 @@ class FeatureConfig:
     fold_seed: int = 42
     near_days: int = 7           # a row is "near" a holiday within this many days
     gap_bucket_seconds: int = 3600  # time slice that splits hot customers in gap statistics
-    max_codes: int = 100_000     # proven bound on code-grain tables that get broadcast
 
 
 @dataclass(frozen=True)
 class TrainConfig:
     """Boosted-tree settings of the probe and of the fold ensemble."""
 
-    probe_max_iter: int = 30
-    patience: int = 10
+    probe_trees: int = 60        # trees of the probe's first fit; doubled while the validation loss still improves
+    probe_max_iter: int = 3000
+    patience: int = 10           # trees without a better validation loss that end the search
+    least_gain: float = 0.0005   # a loss counts as better if it is less by this share
     budget_factor: float = 1.1
     max_depth: int = 4
     step_size: float = 0.1
@@ -70,4 +71,3 @@ class TrainConfig:
     n_folds: int = 5
     fold_seed: int = 42
     threshold: float = 0.5
-    extra: dict = field(default_factory=dict)

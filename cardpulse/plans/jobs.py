@@ -17,7 +17,7 @@ from cardpulse.operators import (
     approx, categories, drift, encoding, evaluation, holidays, profiles, quality, runlog, selection, sequences,
     text,
 )
-from cardpulse.plans import export, feature_matrix, train_score, training
+from cardpulse.plans import comparisons, export, feature_matrix, saved_runs, train_score, training
 from cardpulse.streaming import feed
 from cardpulse.session import run_dir, stable_dir
 from cardpulse.sources.scores import input_key, materialize_scores
@@ -319,6 +319,12 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- run log
+def run_records(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """The folder's run records, with those of the run log ``log`` if it is given."""
+    records = side_table(spark, data_dir, "run_records")
+    return records.unionByName(spark.read.parquet(log)) if log else records
+
+
 def upsert_run_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The log with one live record per branch, written as a new table version."""
     latest = runlog.latest_records(side_table(spark, data_dir, "run_records"))
@@ -327,15 +333,17 @@ def upsert_run_log(spark: SparkSession, data_dir: str, out: str | None = None) -
     return spark.read.parquet(out).select(*runlog.RUN_COLUMNS)
 
 
-def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runlog.leaderboard(side_table(spark, data_dir, "run_records"))
+def run_leaderboard(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """All experiments by test AUC, those that training runs left in ``log`` included."""
+    return runlog.leaderboard(run_records(spark, data_dir, log))
 
 
-def record_run(spark: SparkSession, data_dir: str, branch: str = "exp_2026_01_base_0", out: str | None = None) -> DataFrame:
+def record_run(spark: SparkSession, data_dir: str, branch: str = "exp_2026_01_base_0", out: str | None = None,
+               log: str | None = None) -> DataFrame:
     """Record the finished run's test quality and feature groups, and compare it with all other experiments.
 
     The updated log is written as a new table version; ``run_records`` stays as it is."""
-    log = side_table(spark, data_dir, "run_records")
+    log = run_records(spark, data_dir, log)
     chosen = top_features(spark, data_dir)
     counts = {r["grp"]: r["n"] for r in selection.feature_group_counts(chosen, holiday_names(spark, data_dir)).collect()}
     groups = F.array(*[F.struct(F.lit(g).alias("grp"), F.lit(counts[g]).cast("int").alias("n")) for g in FEATURE_GROUPS])
@@ -411,60 +419,64 @@ def materialized_matrix(spark: SparkSession, data_dir: str, out_dir: str):
     return train_score.materialize(m, f"{out_dir}/feature_matrix"), schema
 
 
+def _train(spark: SparkSession, data_dir: str, out: str) -> train_score.RunOutputs:
+    """Train on the folder's feed and leave everything that later jobs read under ``out``."""
+    matrix, schema = materialized_matrix(spark, data_dir, out)
+    outputs = train_score.train_and_score(spark, matrix, schema, out, TRAIN)
+    target_encoding_fit(spark, data_dir).write.parquet(f"{out}/ensemble/encodings")
+    build_code_scores(spark, data_dir).write.parquet(f"{out}/ensemble/code_scores")
+    return outputs
+
+
+def trained_run(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a finished training run on the folder's present tables, trained now if there is none."""
+    return saved_runs.saved_or_trained(spark, data_dir, (CONFIG, TRAIN), lambda out: _train(spark, data_dir, out))
+
+
+def saved_schema(spark: SparkSession, ensemble_dir: str) -> feature_matrix.FeatureSchema:
+    return train_score.schema_from_json(spark.read.text(f"{ensemble_dir}/feature_schema").first()[0])
+
+
 def probe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe's tree budget: best validation iteration and the loss curve."""
-    out = run_dir(spark, "probe")
-    matrix, schema = materialized_matrix(spark, data_dir, out)
-    p = training.fit_probe(matrix, schema.names, TRAIN)
-    return spark.createDataFrame([(len(p.model.trees), p.best_iteration, p.budget, [float(x) for x in p.curve])],
-                                 "trees int, best_iteration int, budget int, val_log_loss array<double>")
+    return spark.read.parquet(f"{trained_run(spark, data_dir)}/probe")
 
 
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate feature with the number of probe-model splits using it, ranked."""
-    out = run_dir(spark, "split_importance")
-    matrix, schema = materialized_matrix(spark, data_dir, out)
-    p = training.fit_probe(matrix, schema.names, TRAIN)
-    imp = training.split_importance(spark, p.model, schema.names, f"{out}/probe_model")
-    return selection.top_features(imp, len(schema.names))
-
-
-def _ensemble_run(spark: SparkSession, data_dir: str, job: str):
-    out = run_dir(spark, job)
-    matrix, schema = materialized_matrix(spark, data_dir, out)
-    outputs = train_score.train_and_score(spark, matrix, schema, out, TRAIN)
-    target_encoding_fit(spark, data_dir).write.parquet(f"{out}/ensemble/encodings")
-    build_code_scores(spark, data_dir).write.parquet(f"{out}/ensemble/code_scores")
-    return out, matrix, schema, outputs
+    importance = spark.read.parquet(f"{trained_run(spark, data_dir)}/importance")
+    return selection.top_features(importance, importance.count())
 
 
 def fold_ensemble_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fold model: held-out customers, tree budget and feature count."""
-    _, _, _, o = _ensemble_run(spark, data_dir, "fold_ensemble")
-    held = o.held_out.groupBy("fold").agg(F.count(F.lit(1)).alias("held_out_customers"))
+    run = trained_run(spark, data_dir)
+    ensemble = training.Ensemble.load(spark, f"{run}/ensemble")
+    held = spark.read.parquet(f"{run}/held_out").groupBy("fold").agg(F.count(F.lit(1)).alias("held_out_customers"))
     return held.select(F.col("fold").cast("int"), F.col("held_out_customers").cast("bigint"),
-                       F.lit(o.ensemble.budget).alias("trees"), F.lit(len(o.selected)).alias("n_features"))
+                       F.lit(ensemble.budget).alias("trees"), F.lit(len(ensemble.names)).alias("n_features"))
 
 
 def fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of each fold model on its own held-out customers."""
-    _, _, _, o = _ensemble_run(spark, data_dir, "fold_auc")
-    a = evaluation.roc_auc(o.held_out, "proba", "gender", by=["fold"])
+    held = spark.read.parquet(f"{trained_run(spark, data_dir)}/held_out")
+    a = evaluation.roc_auc(held, "proba", "gender", by=["fold"])
     return a.select(F.col("fold").cast("int"), F.round(F.col("auc"), 4).alias("auc"), "positives", "negatives")
 
 
-def train_and_score(spark: SparkSession, data_dir: str, branch: str = "card_profiles") -> DataFrame:
+def train_and_score(spark: SparkSession, data_dir: str, branch: str = "card_profiles", log: str | None = None) -> DataFrame:
     """Test customers with their blended probability and class.
 
     Leaves behind the importance ranking, the saved ensemble (models, feature
     order, tree budget, feature schema), the scored test transactions and a
-    record appended to the run log.
+    record in the run log ``log``, which ``run_leaderboard`` can read.
     """
-    out, matrix, schema, o = _ensemble_run(spark, data_dir, "train_and_score")
+    outputs = []
+    out = saved_runs.train(spark, data_dir, (CONFIG, TRAIN), lambda out: outputs.append(_train(spark, data_dir, out)))
+    o = outputs[0]
     export.write_csv(export.attach_predictions(raw_transactions(spark, data_dir), o.test_scores),
                      f"{out}/test_predictions")
-    record = train_score.run_record(spark, branch, o, len(schema.names))
-    train_score.append_run(record, stable_dir(spark, "run_log", "records"))
+    runlog.append_record(train_score.run_record(spark, branch, o, o.importance.count()), log or stable_dir(spark, "run_log", "records"))
     return train_score.materialize(o.predictions, f"{out}/predictions")
 
 
@@ -473,22 +485,49 @@ def score_new_customers(spark: SparkSession, data_dir: str, ensemble_dir: str |
 
     Feature schema, target encodings and code scores are those saved with the
     ensemble, so the feed needs neither training rows nor labels and splits.
-    Without ``ensemble_dir`` an ensemble is trained on the folder first, and the
-    folder's test customers are scored as if they were new.
+    Without ``ensemble_dir`` the folder's own ensemble is used, trained first if
+    need be, and its test customers are scored as if they were new.
     """
     tx = transactions(spark, data_dir)
     if ensemble_dir is None:
-        out, _, _, _ = _ensemble_run(spark, data_dir, "ensemble_for_scoring")
-        ensemble_dir, tx = f"{out}/ensemble", tx.where(F.col("split") == "test")
+        ensemble_dir, tx = f"{trained_run(spark, data_dir)}/ensemble", tx.where(F.col("split") == "test")
     tx = stage(tx.withColumns({"gender": F.lit(None).cast("int"), "split": F.lit("test")}), run_dir(spark, "new_transactions"))
-    schema = train_score.schema_from_json(spark.read.text(f"{ensemble_dir}/feature_schema").first()[0])
-    new = feature_matrix.feature_matrix(tx, spark.read.parquet(f"{ensemble_dir}/code_scores"), schema, CONFIG,
+    new = feature_matrix.feature_matrix(tx, spark.read.parquet(f"{ensemble_dir}/code_scores"), saved_schema(spark, ensemble_dir), CONFIG,
                                         spark.read.parquet(f"{ensemble_dir}/encodings"))
     scores = training.Ensemble.load(spark, ensemble_dir).score(train_score.materialize(new, run_dir(spark, "new_features")))
     return evaluation.ensemble_predict(scores).select(
         "customer_id", F.col("proba_mean").alias("prediction_proba"), "prediction")
 
 
+def compare_learners(spark: SparkSession, data_dir: str, k: int = 100, out: str | None = None) -> DataFrame:
+    """Score the test customers by a linear model, a random forest and boosted trees on the same k best features.
+
+    Per model, ``out``/comparison gets its test AUC, accuracy, training and scoring seconds, and number of features."""
+    run, out = trained_run(spark, data_dir), out or run_dir(spark, "compare_learners")
+    names = [r["feature"] for r in selection.top_features(spark.read.parquet(f"{run}/importance"), k).orderBy("rank").collect()]
+    matrix = train_score.materialize(spark.read.parquet(f"{run}/feature_matrix").select("customer_id", "gender", "split", *names), f"{out}/features")
+    trees = spark.read.parquet(f"{run}/probe").first()["budget"]
+    scores = comparisons.fit_and_score(matrix, {name: (e, names) for name, e in comparisons.learners(TRAIN, trees).items()}, out)
+    (comparisons.quality(scores, matrix).join(spark.read.parquet(f"{out}/times"), "model")
+     .select("model", "auc", "accuracy", "train_s", "score_s", "n_features").coalesce(1).write.parquet(f"{out}/comparison"))
+    return scores.select("model", "customer_id", F.col("proba").alias("prediction_proba"), (F.col("proba") >= TRAIN.threshold).cast("int").alias("prediction"))
+
+
+def feature_group_gain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Score the test customers by boosted trees on the base features alone, with each other feature group, and on all.
+
+    Per feature set, ``out``/summary gets its number of features, test AUC, accuracy and AUC gain over the base features."""
+    run, out = trained_run(spark, data_dir), out or run_dir(spark, "feature_group_gain")
+    sets = comparisons.feature_sets(saved_schema(spark, f"{run}/ensemble").catalog())
+    matrix, trees = spark.read.parquet(f"{run}/feature_matrix"), spark.read.parquet(f"{run}/probe").first()["budget"]
+    scores = comparisons.fit_and_score(matrix, {name: (training.gbt(TRAIN, trees, seed=0), names) for name, names in sets.items()}, out, parallel=len(sets))
+    found = comparisons.quality(scores, matrix).join(spark.read.parquet(f"{out}/times"), "model")
+    base = found.where(F.col("model") == FEATURE_GROUPS[0]).select(F.col("auc").alias("base"))
+    (found.join(F.broadcast(base)).select(F.col("model").alias("feature_set"), "n_features", "auc", "accuracy", (F.col("auc") - F.col("base")).alias("gain"))
+     .coalesce(1).write.parquet(f"{out}/summary"))
+    return scores.select(F.col("model").alias("feature_set"), "customer_id", F.col("proba").alias("prediction_proba"))
+
+
 # ------------------------------------------------------------------ approximate
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_amount_quantiles(transactions(spark, data_dir))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Largest side tables the library collects to the Spark driver.
 MAX_HOLIDAYS = 1000
-MAX_ANCHOR_LISTS = 16
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -100,7 +100,8 @@ def test_training_run(spark, sf001, tmp_path):
 
 def test_new_customers_are_scored_without_labels_and_training_rows(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "TRAIN", TrainConfig(probe_max_iter=3, patience=3, n_select=685))
-    out, _, _, run = jobs._ensemble_run(spark, sf0001, "test_new_customers")
+    out = str(tmp_path / "run")
+    run = jobs._train(spark, sf0001, out)
     new = jobs.raw_transactions(spark, sf0001).where("split = 'test'").drop("gender", "split")
     new.write.parquet(str(tmp_path / "card_tx.parquet"))
     got = to_pandas(jobs.score_new_customers(spark, str(tmp_path), f"{out}/ensemble")).set_index("customer_id").sort_index()
