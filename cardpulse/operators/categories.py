@@ -62,17 +62,18 @@ def top_codes_report(tx: DataFrame, mcc_k: int = 60, mcc_detail_k: int = 20, typ
 
 
 # ------------------------------------------------------------ (customer, code)
-def code_grain(tx: DataFrame, code: str, detail_codes: list[int] | None = None) -> DataFrame:
+def code_grain(tx: DataFrame, code: str, detail_codes: list[int] | None = None, details: bool = True) -> DataFrame:
     """One row per (customer, code) with the statistics every category feature uses.
 
     ``detail_codes`` limits the costlier statistics (exact quartiles, day parts)
-    to the codes that need them; other codes get nulls there. Quartiles come
+    to the codes that need them; other codes get nulls there, and without
+    ``details`` all codes get null quartiles. Quartiles come
     from the bucketed quantile operator, so a hot (customer, code) pair is
     never ordered whole in one task.
     """
     p = prepare(tx) if "day_part" not in tx.columns else tx
     a, t_ok = F.col("amount"), F.col("tr_datetime").isNotNull()
-    detail = F.col(code).isin(*detail_codes) if detail_codes else F.lit(True)
+    detail = F.col(code).isin(*detail_codes) if detail_codes else F.lit(details)
     aggs: list[Column] = [
         F.count(F.lit(1)).alias("n_rows"),
         F.count(a).alias("cnt"),
@@ -86,7 +87,7 @@ def code_grain(tx: DataFrame, code: str, detail_codes: list[int] | None = None)
     for part in ("morning", "afternoon", "evening", "night"):
         aggs.append(F.avg(F.when(detail & t_ok, (F.col("day_part") == part).cast("double"))).alias(part))
     grain = p.groupBy(ENTITY, code).agg(*aggs)
-    if detail_codes == [-1]:
+    if not details:
         return grain.withColumn("q", F.lit(None).cast("array<double>"))
     q = exact_quantiles(tx.where(detail).select(ENTITY, code, "amount"), [ENTITY, code], "amount",
                         [0.25, 0.5, 0.75])
@@ -109,7 +110,7 @@ def _z(c: Column) -> Column:
 
 def pivot_long(tx: DataFrame, code: str, codes: list[int], with_std: bool) -> DataFrame:
     """Long form of the count/mean/(std)/share pivot over fitted codes."""
-    stats = code_grain(tx, code, detail_codes=[-1]).where(F.col(code).isin(*codes))
+    stats = code_grain(tx, code, details=False).where(F.col(code).isin(*codes))
     grid = _spine(entity_totals(tx), code, codes).join(stats, [ENTITY, code], "left")
     cols = [ENTITY, F.col(code).cast("int").alias(code),
             F.coalesce(F.col("cnt"), F.lit(0)).cast("bigint").alias("cnt"), _z(F.col("mean")).alias("mean")]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators.joins import distinct_counts, lookup_side
 from cardpulse.operators.profiles import ENTITY
+from cardpulse.operators.quality import label_aggregates, labels_of
+from cardpulse.session import written
 
 ALL_TRAIN = -1  # fold key of customers encoded with the map of all training customers
 
@@ -42,10 +44,19 @@ def customer_folds(labels: DataFrame, k: int = 5, seed: int = 42, buckets: int =
             .select(ENTITY, F.pmod(F.col("_off") + F.col("_rn") - 1, F.lit(k)).cast("int").alias("fold")))
 
 
-def code_label_grain(tx: DataFrame, code: str) -> DataFrame:
-    """(customer_id, code, n, label_sum): rows and label sum per customer and code."""
-    return tx.groupBy(ENTITY, code).agg(F.count(F.lit(1)).alias("n"),
-                                        F.sum(F.col("gender").cast("bigint")).alias("label_sum"))
+def label_counts(tx: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Labels per customer, and rows and label sums per customer and code, from one pass over ``tx``.
+
+    Returns the customers (customer_id, gender, split, n_rows) and for each code column its
+    (customer_id, code, n, label_sum). One aggregate over grouping sets gives all three; it is written once."""
+    codes = ["mcc_code", "tr_type"]
+    sets = [[F.col(ENTITY), F.col(c)] for c in codes] + [[F.col(ENTITY)]]
+    found = written(tx.groupingSets(sets, ENTITY, *codes).agg(
+        F.grouping_id().alias("without"), F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("gender").cast("bigint")).alias("label_sum"),
+        *label_aggregates()), "label_counts")
+    per_code = {c: found.where(F.col("without") == bit).select(ENTITY, c, F.col("n_rows").alias("n"), "label_sum")
+                for c, bit in zip(codes, (1, 2), strict=True)}
+    return labels_of(found.where(F.col("without") == 3)), per_code
 
 
 def _prior(labels: DataFrame) -> float:
@@ -100,11 +111,12 @@ def oof_maps(grain: DataFrame, code: str, train_folds: DataFrame, k: int, priors
         folds = lookup_side(folds, customers)
     by_fold = (grain.join(folds, ENTITY)
                .groupBy(code, "fold").agg(F.sum("n").alias("nf"), F.sum("label_sum").alias("sf")))
-    totals = by_fold.groupBy(code).agg(F.sum("nf").alias("N"), F.sum("sf").alias("S"))
-    keys = F.explode(F.array(*[F.lit(f) for f in list(range(k)) + [ALL_TRAIN]])).alias("fold")
-    grid = (totals.select(code, "N", "S", keys).join(by_fold, [code, "fold"], "left")
-            .withColumnRenamed("fold", "fold_key").join(F.broadcast(priors), "fold_key"))
-    nf, sf = F.coalesce(F.col("nf"), F.lit(0)), F.coalesce(F.col("sf"), F.lit(0))
+    # A code has at most k folds, so its counts fit one small map beside their totals.
+    totals = by_fold.groupBy(code).agg(F.map_from_entries(F.collect_list(F.struct("fold", F.struct("nf", "sf")))).alias("m"),
+                                       F.sum("nf").alias("N"), F.sum("sf").alias("S"))
+    keys = F.explode(F.array(*[F.lit(f) for f in list(range(k)) + [ALL_TRAIN]])).alias("fold_key")
+    grid = totals.select("*", keys).join(F.broadcast(priors), "fold_key")
+    nf, sf = (F.coalesce(F.col("m")[F.col("fold_key")][c], F.lit(0)) for c in ("nf", "sf"))
     own = F.col("fold_key") != ALL_TRAIN
     n_out = F.col("N") - F.when(own, nf).otherwise(F.lit(0))
     s_out = F.col("S") - F.when(own, sf).otherwise(F.lit(0))
@@ -129,50 +141,46 @@ def encode_customers(grain: DataFrame, code: str, fold_keys: DataFrame, maps: Da
 
 
 def fold_keys(labels: DataFrame, train_folds: DataFrame) -> DataFrame:
-    """(customer_id, fold, fold_key) for every customer: the fold for training ones, else -1."""
-    return (labels.select(ENTITY).join(train_folds.select(ENTITY, "fold"), ENTITY, "left")
-            .select(ENTITY, "fold", F.coalesce(F.col("fold"), F.lit(ALL_TRAIN)).alias("fold_key")))
+    """(customer_id, gender, fold, fold_key) for every customer: the fold for training ones, else -1."""
+    return (labels.select(ENTITY, "gender").join(train_folds.select(ENTITY, "fold"), ENTITY, "left")
+            .select(ENTITY, "gender", "fold", F.coalesce(F.col("fold"), F.lit(ALL_TRAIN)).alias("fold_key")))
 
 
-def target_encoding_oof(tx: DataFrame, labels: DataFrame, train_folds: DataFrame, k: int = 5,
-                        smoothing: float = 20.0, grains: dict[str, DataFrame] | None = None,
-                        counts: dict[str, int] | None = None) -> DataFrame:
+def target_encoding_oof(labels: DataFrame, train_folds: DataFrame, grains: dict[str, DataFrame], k: int = 5,
+                        smoothing: float = 20.0) -> DataFrame:
     """Per customer: fold (null outside training), mcc_code_te and tr_type_te.
 
     Training customers get the map and prior of the other folds; validation and
     test customers those of all training customers. ``labels`` is the customer
     spine (customer_id, gender, split); ``train_folds`` has (customer_id, gender,
-    fold) for training customers. ``counts`` may carry the distinct counts of
-    customer_id, mcc_code and tr_type when the caller has them already.
+    fold) for training customers; ``grains`` holds (customer_id, code, n, label_sum)
+    for each code column. All are read several times, so they should be written tables.
     """
-    priors = fold_priors(train_folds, k)
-    keys = fold_keys(labels, train_folds)
+    keys = written(fold_keys(labels, train_folds), "fold_keys")
+    train_folds = keys.where(F.col("fold").isNotNull())
+    # One row per fold, so the priors can be literals in every later plan.
+    priors = labels.sparkSession.createDataFrame(fold_priors(train_folds, k).collect(), "fold_key int, prior double")
     out = keys.select(ENTITY, "fold")
     # A map has at most (folds + 1) rows per distinct code; fold tables have
     # at most one row per customer.
-    n_codes = counts or distinct_counts(tx, ENTITY, "mcc_code", "tr_type")
+    customers = labels.count()
     for code, name in (("mcc_code", "mcc_code_te"), ("tr_type", "tr_type_te")):
-        grain = (grains or {}).get(code)
-        if grain is None:
-            grain = code_label_grain(tx, code)
-        maps = oof_maps(grain, code, train_folds, k, priors, smoothing, n_codes[ENTITY])
-        enc = encode_customers(grain, code, keys.select(ENTITY, "fold_key"), maps, priors, name,
-                               n_codes[code] * (k + 1), n_codes[ENTITY])
+        maps = oof_maps(grains[code], code, train_folds, k, priors, smoothing, customers)
+        enc = encode_customers(grains[code], code, keys.select(ENTITY, "fold_key"), maps, priors, name,
+                               distinct_counts(grains[code], code)[code] * (k + 1), customers)
         out = out.join(enc, ENTITY, "left")
     return out.select(ENTITY, F.col("fold").cast("int"), "mcc_code_te", "tr_type_te")
 
 
-def apply_encodings(tx: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Per customer of ``tx``: mcc_code_te and tr_type_te from encodings fitted before.
+def apply_encodings(grains: dict[str, DataFrame], fitted: DataFrame) -> DataFrame:
+    """Per customer: mcc_code_te and tr_type_te from encodings fitted before.
 
-    ``fitted`` has (dict, code, prior, encoding) with dict 'mcc' or 'tr'. A code
-    that the training rows lacked takes the prior. Labels and splits are not read.
+    ``grains`` holds each code column's rows per customer and code, (customer_id, code, n). ``fitted`` has
+    (dict, code, prior, encoding) with dict 'mcc' or 'tr'. A code that the training rows lacked takes the prior.
     """
-    out = tx.select(ENTITY).distinct()
-    prior = fitted.agg(F.max("prior")).first()[0]
+    prior, parts = fitted.agg(F.max("prior")).first()[0], []
     for kind, code, name in (("mcc", "mcc_code", "mcc_code_te"), ("tr", "tr_type", "tr_type_te")):
         known = fitted.where(F.col("dict") == kind).select(F.col("code").alias(code), "encoding")
-        rows = tx.groupBy(ENTITY, code).agg(F.count(F.lit(1)).alias("n")).join(known, code, "left")
         mean = F.sum(F.col("n") * F.coalesce("encoding", F.lit(prior))) / F.sum("n")
-        out = out.join(rows.groupBy(ENTITY).agg(mean.alias(name)), ENTITY)
-    return out
+        parts.append(grains[code].join(known, code, "left").groupBy(ENTITY).agg(mean.alias(name)))
+    return parts[0].join(parts[1], ENTITY)

@@ -27,22 +27,30 @@ def split_name(code: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in SPLITS]), code + 1)
 
 
-def customer_labels(tx: DataFrame) -> DataFrame:
-    """One row per customer with label, split and row count.
+def label_aggregates() -> list[Column]:
+    """What ``labels_of`` needs of each customer's rows.
 
-    A customer with two labels or two splits makes the job fail when it runs.
     Splits are aggregated as small integers so that the aggregate keeps
     fixed-width buffers and runs as a hash aggregate with map-side combining.
     """
-    g = tx.groupBy(ENTITY).agg(
-        F.min("gender").alias("g_lo"), F.max("gender").alias("g_hi"),
-        F.min(split_code("split")).alias("s_lo"), F.max(split_code("split")).alias("s_hi"),
-        F.count(F.lit(1)).alias("n_rows"))
+    return [F.min("gender").alias("g_lo"), F.max("gender").alias("g_hi"),
+            F.min(split_code("split")).alias("s_lo"), F.max(split_code("split")).alias("s_hi")]
+
+
+def labels_of(per_customer: DataFrame) -> DataFrame:
+    """(customer_id, gender, split, n_rows) from ``label_aggregates`` and n_rows of each customer.
+
+    A customer with two labels or two splits makes the job fail when it runs."""
     bad = (F.col("g_lo") != F.col("g_hi")) | (F.col("s_lo") != F.col("s_hi"))
     msg = F.concat(F.lit("customer "), F.col(ENTITY).cast("string"), F.lit(" has conflicting label or split"))
-    return g.select(ENTITY,
-                    F.when(bad, F.raise_error(msg)).otherwise(F.col("g_lo")).cast("int").alias("gender"),
-                    split_name(F.col("s_lo")).alias("split"), F.col("n_rows").cast("bigint"))
+    return per_customer.select(
+        ENTITY, F.when(bad, F.raise_error(msg)).otherwise(F.col("g_lo")).cast("int").alias("gender"),
+        split_name(F.col("s_lo")).alias("split"), F.col("n_rows").cast("bigint"))
+
+
+def customer_labels(tx: DataFrame) -> DataFrame:
+    """One row per customer with label, split and row count; see ``labels_of``."""
+    return labels_of(tx.groupBy(ENTITY).agg(*label_aggregates(), F.count(F.lit(1)).alias("n_rows")))
 
 
 def input_quality_report(raw: DataFrame) -> DataFrame:

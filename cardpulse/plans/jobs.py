@@ -216,14 +216,14 @@ def target_encoding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_encoding_oof(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = transactions(spark, data_dir)
-    labels = quality.customer_labels(tx)
-    return encoding.target_encoding_oof(tx, labels, train_folds(labels), CONFIG.n_folds, CONFIG.smoothing)
+    labels, grains = encoding.label_counts(transactions(spark, data_dir))
+    return encoding.target_encoding_oof(labels, train_folds(labels), grains, CONFIG.n_folds, CONFIG.smoothing)
 
 
 def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = transactions(spark, data_dir)
-    return encoding.apply_encodings(tx.where(F.col("split").isin("val", "test")), target_encoding_fit(spark, data_dir))
+    tx = transactions(spark, data_dir).where(F.col("split").isin("val", "test"))
+    grains = {code: tx.groupBy("customer_id", code).agg(F.count(F.lit(1)).alias("n")) for code in ("mcc_code", "tr_type")}
+    return encoding.apply_encodings(grains, target_encoding_fit(spark, data_dir))
 
 
 # ------------------------------------------------------------------ text affinity

@@ -7,7 +7,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: adaptive execution (runtime broadcast choice,
 # partition coalescing, skew-join splitting) and zone-free timestamps.
@@ -72,3 +72,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def stable_dir(spark: SparkSession, job: str, key: str) -> str:
     """An output folder that is the same for every run with the same ``key``."""
     return f"{shared_root(spark)}/cardpulse/{job}/{key}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back, for tables that several parts of a job read."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 
 from cardpulse.operators import encoding
-from cardpulse.operators.quality import customer_labels
 from cardpulse.plans import jobs
 from cardpulse.sqlref import reference_sql
 from tests.frames import assert_frames_match, to_pandas
@@ -62,16 +61,26 @@ def test_own_label_never_shapes_own_encoding(spark):
         for j in range(3):
             rows.append((c, 10 + (c * j) % 4, 20 + j, c % 2, "train" if c <= 30 else "test"))
     base = spark.createDataFrame(rows, "customer_id bigint, mcc_code int, tr_type int, gender int, split string")
-    labels = customer_labels(base)
+    labels, grains = encoding.label_counts(base)
     folds = jobs.train_folds(labels)
     fixed = folds.toPandas()
-    before = encoding.target_encoding_oof(base, labels, folds).toPandas().set_index("customer_id")
+    before = encoding.target_encoding_oof(labels, folds, grains).toPandas().set_index("customer_id")
     flipped_rows = [(c, m, t, 1 - g if c == 7 else g, s) for c, m, t, g, s in rows]
     flipped = spark.createDataFrame(flipped_rows, base.schema)
-    labels2 = customer_labels(flipped)
+    labels2, grains2 = encoding.label_counts(flipped)
     folds2 = spark.createDataFrame(fixed.assign(gender=[1 - g if c == 7 else g for c, g in
                                                         zip(fixed.customer_id, fixed.gender)]))
-    after = encoding.target_encoding_oof(flipped, labels2, folds2).toPandas().set_index("customer_id")
+    after = encoding.target_encoding_oof(labels2, folds2, grains2).toPandas().set_index("customer_id")
     assert before.loc[7, "mcc_code_te"] == pytest.approx(after.loc[7, "mcc_code_te"], abs=1e-12)
     assert before.loc[7, "tr_type_te"] == pytest.approx(after.loc[7, "tr_type_te"], abs=1e-12)
     assert pd.isna(before.loc[35, "fold"])
+
+
+def test_the_feed_is_read_once(spark, sf0001, monkeypatch):
+    """Everything but one aggregate reads small tables that it wrote."""
+    reads = []
+    plain = jobs.transactions
+    monkeypatch.setattr(jobs, "transactions", lambda *a: reads.append(1) or plain(*a))
+    encoded = jobs.target_encoding_oof(spark, sf0001)
+    assert len(reads) == 1
+    assert not [f for f in encoded.inputFiles() if "card_tx" in f]

@@ -123,3 +123,11 @@ def test_selected_features_of_codes_outside_the_fitted_lists(spark, sf0001):
     for name, (table, column) in want.items():
         assert sorted(got[name]) == pytest.approx(sorted(to_pandas(table)[column]))
         assert got[name].any()
+
+
+def test_few_scans_of_the_transactions(spark, sf0001):
+    tx, scores, schema = jobs.feature_inputs(spark, sf0001)
+    m = feature_matrix.feature_matrix(tx, scores, schema, FeatureConfig())
+    m.write.format("noop").mode("overwrite").save()
+    plan = m._jdf.queryExecution().explainString(m._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    assert 0 < plan.count("staged_transactions") <= 8
