@@ -56,35 +56,52 @@ BLOCKS = HEADINGS | HOLDERS | LISTS | (LOOSE - {"option"}) | {
     "hgroup", "hr", "nav", "pre", "search", "section", "summary"}
 
 
+#: Furniture that never wraps an article, whatever its name says.
+HARD = ASIDE - {"form", "dialog"}
+
+
 class _Open(NamedTuple):
-    """An element that has not ended: its number (0 for inline and loose ones), and whether it lies in page furniture or in an article's holder."""
+    """An element that has not ended: its number or that of the numbered element around it (inline and loose ones have none), whether it lies
+    in page furniture or in an article's holder, and the furniture around it that may be a mere wrapper, innermost first: (start tag, the rest)."""
 
     tag: str
     number: int
     out: bool
     held: bool
+    wraps: tuple | None
 
 
 class _Lines(HTMLParser):
     """Lines of text with their tags and the elements around them."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
+        """``wrappers``: numbers of start tags that are no furniture, though they look like it."""
         super().__init__(convert_charrefs=True)
+        self.spared = wrappers
         self.open: list[_Open] = []
         self.now: Counter[str] = Counter()
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.held: list[str] = []
-        self.tags = self.count = self.linked = 0
+        self.tags = self.starts = self.linked = 0
+        #: The element around each one; 0 is the page.
+        self.parent = [0]
         self.link = False
-        #: Elements that hold articles by their tag or role (2) or another name (1), and articles in each element, not counting those within others.
+        #: Elements that hold articles by their tag or role (2) or another name (1), and articles that lie in no other.
         self.holders: dict[int, int] = {}
-        self.articles: Counter[int] = Counter()
+        self.articles: set[int] = set()
+        #: Whether an article begins outside furniture, and the start tags of furniture that wraps one.
+        self.free = False
+        self.wrappers: set[int] = set()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do, whatever it holds."""
+        return self.parse_bogus_comment(i)
 
     def flush(self) -> None:
         text = " ".join("".join(self.held).split())
         if text:
             heading = any(e.tag in HEADINGS for e in self.open[-3:])
-            self.lines.append((text, self.tags, tuple(e.number for e in self.open if e.number), 2 * self.linked > len(text) and not heading))
+            self.lines.append((text, self.tags, self.open[-1].number if self.open else 0, 2 * self.linked > len(text) and not heading))
             self.tags = 0
         self.held, self.linked = [], 0
 
@@ -115,8 +132,17 @@ class _Lines(HTMLParser):
             return bool(NAMES.search(kind) or TALK.fullmatch(own) or not held and NAMES.fullmatch(own))
         return bool(NAMES.search(f"{kind} {own}"))
 
+    def begin_article(self, above: _Open) -> None:
+        """Note an article's start: outside furniture, or in what then turns out to be wrappers."""
+        self.free = self.free or not above.out
+        wraps = above.wraps
+        while wraps and wraps[0] not in self.wrappers:
+            self.wrappers.add(wraps[0])
+            wraps = wraps[1]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
+        self.starts += 1
         if tag not in INLINE:
             self.flush()
         if tag in BLOCKS:
@@ -128,25 +154,30 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         names = {k: v for k, v in attrs if k in ("class", "id", "role") and v}
-        above = self.open[-1] if self.open else _Open("", 0, False, False)
-        out = self.furniture(tag, names, above.held)
+        above = self.open[-1] if self.open else _Open("", 0, False, False, None)
+        out = self.furniture(tag, names, above.held) and self.starts not in self.spared
         if tag in INLINE and not out:
             return
-        number, rank = 0, 0
+        number, rank, wraps = above.number, 0, above.wraps
+        if out:  # nothing in hard furniture is an article
+            wraps = None if tag in HARD or above.out and not wraps else (self.starts, wraps)
+        if tag in HOLDERS | {"h1"} and not NAMES.search(" ".join(names.values())):
+            self.begin_article(above)
         if tag not in INLINE and tag not in LOOSE:
-            self.count += 1
-            number = self.count
+            number = len(self.parent)
+            self.parent.append(above.number)
             if not (out or above.out) and tag not in ("html", "body"):
                 rank = 2 if tag in HOLDERS or names.get("role") in HOLDERS else int(bool(CONTENT.search(" ".join(names.values()))))
-        self.open.append(_Open(tag, number, out or above.out, above.held or rank > 0))
+        self.open.append(_Open(tag, number, out or above.out, above.held or rank > 0, wraps))
         self.now[tag] += 1
         if rank:
             self.holders[number] = rank
             if tag == "article" and self.now[tag] == 1:
-                self.articles.update(e.number for e in self.open)
+                self.articles.add(number)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.tags += 1
+        self.starts += 1
         if tag not in INLINE:
             self.flush()
 
@@ -189,32 +220,51 @@ def _dense(ratio: np.ndarray, spread: float) -> np.ndarray:
     return smooth >= cut
 
 
+def _parsed(html: str) -> _Lines:
+    """The lines of a page. If all its articles lie in what looks like furniture, such as a form around the whole page, those elements don't count as such."""
+    page = _Lines()
+    for again in (True, False):
+        page.feed(html)
+        page.close()
+        page.flush()
+        if page.free or not page.wrappers or not again:
+            break
+        page = _Lines(frozenset(page.wrappers))
+    return page
+
+
 def main_text(html: str | None, spread: float = 1.0, share: float = 0.9) -> str:
     """The article of a page: its blocks in order, white space within them and between them as one space.
 
     A page without text outside navigation and the like, and null, give an empty text."""
-    page = _Lines()
-    page.feed(html or "")
-    page.close()
-    page.flush()
+    page = _parsed(html or "")
     if not page.lines:
         return ""
     size = np.array([len(t) for t, *_ in page.lines], float)
     dense = _dense(size / np.array([max(1, n) for _, n, *_ in page.lines]), spread)
-    inside: dict[int, float] = {0: 0.0}
-    path: dict[int, tuple[int, ...]] = {0: ()}
-    for (_, _, around, _), n, chosen in zip(page.lines, size, dense, strict=True):
-        for element in (0, *around):
-            inside[element] = inside.get(element, 0.0) + n * chosen
-        if around:
-            path[around[-1]] = around
-    core = max(e for e, n in inside.items() if n >= share * inside[0])
-    above = next(a[:a.index(core) + 1] for a in path.values() if core in a) if core else ()
-    fits = [e for e in above if e in page.holders and page.articles[e] <= max(1, page.articles[core])]
+    inside = np.bincount([e for _, _, e, _ in page.lines], size * dense, len(page.parent)).tolist()
+    articles = [int(e in page.articles) for e in range(len(page.parent))]
+    for e in range(len(page.parent) - 1, 0, -1):  # elements have higher numbers than those around them
+        inside[page.parent[e]] += inside[e]
+        articles[page.parent[e]] += articles[e]
+    core = max(e for e, n in enumerate(inside) if n >= share * inside[0])
+
+    def within(element: int) -> list[bool]:
+        found = [element == 0]
+        for e in range(1, len(page.parent)):
+            found.append(e == element or found[page.parent[e]])
+        return found
+
+    fits, e = [], core
+    while e:
+        if e in page.holders and articles[e] <= max(1, articles[core]):
+            fits.append(e)
+        e = page.parent[e]
     if fits:
-        article = max(fits, key=lambda e: (page.holders[e], -e))
-        return " ".join(t for t, _, around, _ in page.lines if article in around)
-    return " ".join(t for t, _, around, linked in page.lines if core in (0, *around) or not linked)
+        chosen = within(max(fits, key=lambda e: (page.holders[e], -e)))
+        return " ".join(t for t, _, e, _ in page.lines if chosen[e])
+    chosen = within(core)
+    return " ".join(t for t, _, e, linked in page.lines if chosen[e] or not linked)
 
 
 def page_texts(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from cardpulse.llm.page_text import main_text, page_texts
 from tests.conftest import scale_dir
@@ -32,6 +33,21 @@ def test_odd_pages():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_malformed_declarations_are_skipped():
+    for odd in ("<![foo[x]]>", "<![if IE]>", "<![CDATA[x]]>", "<!foo>", "<![>", "<!>", "<?php x ?>", "</>", "</ x>"):
+        assert main_text(f"<article><p>One</p>{odd}<p>two</p></article>").removesuffix("two").strip() in ("One", "One ]]>"), odd
+    assert main_text("<p>One<![foo[x") in ("One", "One <![foo[x", "One<![foo[x")
+
+
+def test_time_grows_with_the_page_and_not_with_its_depth():
+    def seconds(depth):
+        page, begin = "".join(f"<div>text {i} " for i in range(depth)), time.process_time()
+        assert main_text(page).startswith("text 0 text 1 ")
+        return time.process_time() - begin
+
+    assert seconds(10_000) < 5
+
+
 LONG = "a long paragraph with a great many words and no tags in it " * 20
 
 
@@ -63,3 +79,14 @@ def test_stored_pages_give_their_article_element(spark):
     found = (re.search(r"<article>(.*?)</article>", p.html or "", re.S) for p in pages.collect())
     bodies = [re.sub(r"<[^>]*>", " ", re.sub(r"</?b>", "", m[1])) if m else "" for m in found]
     assert sorted(r.text for r in page_texts(pages).collect()) == sorted(" ".join(html.unescape(b).split()) for b in bodies)
+
+
+def test_articles_in_wrappers_that_look_like_page_furniture():
+    article = f"<article><h1>Title</h1><p>{LONG}</p></article>"
+    for start, end in (("<form>", "</form>"), ('<div class="with-sidebar">', "</div>"), ('<form id="aspnet"><div class="has-menu">', "</div></form>")):
+        page = f'<body>{start}<nav>Home</nav><div class="menu">News</div>{article}<div class="sidebar">More</div><aside><h1>Ads</h1></aside>{end}</body>'
+        assert main_text(page) == f"Title {LONG.strip()}"
+        assert main_text(page.replace("article>", "div>")) == f"Title {LONG.strip()}"
+    teasers = '<div class="related"><article><h1>Next</h1></article></div><div class="comments"><article class="comment">First!</article></div>'
+    assert main_text(article + teasers) == f"Title {LONG.strip()}"
+    assert main_text('<div class="comments"><article class="comment">First!</article></div>') == ""
