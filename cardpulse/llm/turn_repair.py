@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardpulse.llm.staging import numbered, small_batches, stage
 
 #: Most turns aligned at once; a power of two.
-PIECE = 64
+PIECE = 16
 #: What edits cost. A turn that breaks off and stays costs MEND more.
 REROLE, DELETE, INSERT, MEND = 1, 2, 5, 5
 
@@ -39,36 +39,42 @@ def _align(roles: str, faults: str, target: str, limit: int) -> tuple[int, str]
     """The cheapest edits that turn ``roles`` into ``target``, of equal ones the first in ASCII order, or None beyond ``limit``.
 
     Costs are filled from the end, and only in the band of cells that a path within the limit can cross."""
-    n, m = len(roles), len(target)
+    n, m, never = len(roles), len(target), limit + 1
 
     def least(more: int) -> int:
         return INSERT * more if more > 0 else -DELETE * more
 
-    def edits(i: int, j: int) -> Iterator[tuple[str, int, int, int]]:
-        """Possible next edits in ASCII order, with their cost and the cell they lead to."""
-        if i < n:
-            yield "D", DELETE, i + 1, j
-        if j < m and target[j] != "s":
-            yield "I", INSERT, i, j + 1
-        if i < n and j < m and faults[i] not in "bd":
-            mend = MEND if faults[i] == "t" else 0
-            if roles[i] == target[j]:
-                yield "K", mend, i + 1, j + 1
-            elif target[j] != "s":
-                yield "R", REROLE + mend, i + 1, j + 1
-
-    cost = {(n, m): 0}
+    band = [k for k in range(-n, m + 1) if least(k) + least(m - n - k) <= limit]
+    if not band:
+        return None
+    stay = [never if f in "bd" else MEND if f == "t" else 0 for f in faults]
+    change = {c: [0 if r == c else never if c == "s" else REROLE for r in roles] for c in set(target)}
+    add = [never if c == "s" else INSERT for c in target]
+    cost = [[never] * (m + 2) for _ in range(n + 2)]
+    cost[n][m] = 0
     for i in range(n, -1, -1):
-        for j in range(m, -1, -1):
-            if (i, j) != (n, m) and least(j - i) + least(m - j - n + i) <= limit:
-                cost[i, j] = min((c + cost[a, b] for _, c, a, b in edits(i, j) if (a, b) in cost), default=limit + 1)
-    if cost.get((0, 0), limit + 1) > limit:
+        here, below = cost[i], cost[i + 1]
+        for j in range(min(m, i + band[-1]), max(0, i + band[0]) - 1, -1):
+            best = min(here[j], below[j] + DELETE)
+            if j < m:
+                best = min(best, here[j + 1] + add[j])
+                if i < n:
+                    best = min(best, below[j + 1] + stay[i] + change[target[j]][i])
+            here[j] = best
+    if cost[0][0] > limit:
         return None
     i, j, audit = 0, 0, []
-    while (i, j) != (n, m):
-        edit, i, j = next((e, a, b) for e, c, a, b in edits(i, j) if (a, b) in cost and c + cost[a, b] == cost[i, j])
+    while i < n or j < m:
+        now = cost[i][j]
+        if i < n and cost[i + 1][j] + DELETE == now:
+            i, edit = i + 1, "D"
+        elif j < m and cost[i][j + 1] + add[j] == now:
+            j, edit = j + 1, "I"
+        else:
+            edit = "K" if roles[i] == target[j] else "R"
+            i, j = i + 1, j + 1
         audit.append(edit)
-    return cost[0, 0], "".join(audit)
+    return cost[0][0], "".join(audit)
 
 
 @lru_cache(100_000)
