@@ -6,8 +6,8 @@ following windows carry on. Tokens are served one at a time to the source that i
 owed most, which is deficit round-robin with a quantum of one token. Token i of a
 source with n tokens is then served at the point (i + 1/2) / n of the whole, and
 so the state before any window follows from the sources' totals alone: tasks cut
-their documents at the right places without waiting for one another, no tokens
-are shuffled, and a source with most of the rows is as evenly spread as any.
+their documents at the right places without waiting for one another, no window is
+put together by one task, and a source with most of the rows is as evenly spread as any.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def _tokenise(tokenizer: str, end: int):
         tail, served_here = np.array([end], codes.dtype).tobytes(), Counter()
         for batch in batches:
             for rows in pieces(batch, "text"):
-                ids = [x + tail for x in codes.encode([t or "" for t in rows["text"].to_pylist()])]
+                ids = [x + tail for x in codes.encode(rows["text"])]
                 starts = []
                 for s, x in zip(rows["source"].to_pylist(), ids, strict=True):
                     starts.append(served_here[s])
@@ -108,7 +108,6 @@ def _tokenise(tokenizer: str, end: int):
                     rows["id"], pa.array([part] * len(ids), pa.int32()), rows["source"], pa.array(starts, pa.int64()),
                     pa.array([len(x) // codes.dtype.itemsize for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["id", "part", "source", "start", "n", "ids"])
-        codes.forget()
     return run
 
 

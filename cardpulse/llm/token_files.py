@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = 0,
 
         for batch in batches:
             for run in pieces(batch, "text"):
-                for name, ids in zip(run["id"].to_pylist(), codes.encode([t or "" for t in run["text"].to_pylist()]), strict=True):
+                for name, ids in zip(run["id"].to_pylist(), codes.encode(run["text"]), strict=True):
                     names.append(name)
                     starts.append(n)
                     held += (ids, tail)
@@ -98,7 +98,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = 0,
                     if n >= row_tokens:
                         yield row()
                         place, first, names, starts, held, n = place + 1, first + n, [], [], [], 0
-        codes.forget()
         if names:
             yield row()
 

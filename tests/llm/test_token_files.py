@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,11 +20,11 @@ def test_words_encoded_once_give_the_ids_of_the_whole_text(name):
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
     r = random.Random(3)
-    bits = [" ", " ", " ", "  ", "\n", "\t", " ", "　", "\x1c", "a", "Don't", "'s", "12", "é", "é", "̈", "!", "ΑΣ", "\0", "中文", "🙂"]
+    bits = [" ", " ", " ", "  ", "\n", "\t", " ", "　", "\x1c", "a", "Don't", "'s", "12", "é", "é", "̈", "!", "ΑΣ", "\0", "中文", "🙂", ".", ",", "Σ", "a", "\u2003", "\u00a0", "\u2019", "=", "\u0338", "\x85", "\r\n", "_"]
     texts = ODD[1:] + ["".join(r.choice(bits) for _ in range(r.randint(1, 30))) for _ in range(5000)]
     codes = WordEncoder(path)
-    codes.WORDS = 50
-    got = [np.frombuffer(x, codes.dtype).tolist() for a in range(0, len(texts), 100) for x in codes.encode(texts[a:a + 100])]
+    codes.IDS = 500
+    got = [np.frombuffer(x, codes.dtype).tolist() for a in range(0, len(texts), 100) for x in codes.encode(pa.array(texts[a:a + 100]))]
     assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
