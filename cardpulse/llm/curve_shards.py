@@ -83,11 +83,11 @@ def curve_shards(df: DataFrame, dimensions: Sequence[str], shards: int, key: str
     placed = df.withColumn("_curve", along(F.array(*cells)))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = placed.repartitionByRange(parts, "_curve", key).sortWithinPartitions("_curve", key)
-    ranked = with_rank(numbered(ordered, "curve-shards", "_row"), "_row")
+    ranked = with_rank(numbered(ordered, "curve-shards", "_row"), "_row", "_rank")
     n = max(1, ranked.count())
-    return (ranked.withColumn("shard", F.expr(f"cast(rank * {shards} div {n} as int)"))
-            .withColumn("slot", F.col("rank") - F.expr(f"(cast(shard as bigint) * {n} + {shards - 1}) div {shards}"))
-            .drop("_curve", "_row", "rank"))
+    return (ranked.withColumn("shard", F.expr(f"cast(_rank * {shards} div {n} as int)"))
+            .withColumn("slot", F.col("_rank") - F.expr(f"(cast(shard as bigint) * {n} + {shards - 1}) div {shards}"))
+            .drop("_curve", "_row", "_rank"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -37,8 +37,8 @@ def numbered(df: DataFrame, name: str, by: str = "row") -> DataFrame:
     return stage(df.withColumn(by, F.monotonically_increasing_id()), name)
 
 
-def with_rank(table: DataFrame, by: str = "row") -> DataFrame:
-    """Add ``rank``, the 0-based position of each row of a ``numbered`` table in the whole.
+def with_rank(table: DataFrame, by: str = "row", rank: str = "rank") -> DataFrame:
+    """Add a column ``rank``, the 0-based position of each row of a ``numbered`` table in the whole.
 
     Only one count per partition reaches Spark's driver."""
     spark = table.sparkSession
@@ -50,5 +50,5 @@ def with_rank(table: DataFrame, by: str = "row") -> DataFrame:
         before += r["count"]
     starts = F.broadcast(spark.createDataFrame(starts, "_part bigint, _before bigint"))
     return (table.withColumn("_part", part).join(starts, "_part")
-            .withColumn("rank", F.col("_before") + F.col(by).bitwiseAND((1 << 33) - 1))
+            .withColumn(rank, F.col("_before") + F.col(by).bitwiseAND((1 << 33) - 1))
             .drop("_part", "_before"))

@@ -36,9 +36,10 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that consist of benchmark passages to a twentieth or more."""
+    """Drop documents that consist of benchmark passages to a twentieth or more, and all others of their ids, null included."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    dirty = found.where("contaminated").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(dirty, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,10 +35,11 @@ def test_shards_are_even_and_narrow(spark):
 
 def test_odd_tables(spark):
     docs = table(spark, [None] * 5)
-    same = docs.union(docs).withColumn("doc_id", F.lit(None).cast("bigint"))
+    same = docs.union(docs).withColumn("doc_id", F.lit(None).cast("bigint")).withColumn("rank", F.lit("kept"))
     got = curve_shards(same, ["lang", "source", "n_chars"], 3, "doc_id")
     assert sorted(Counter(r.shard for r in got.collect()).values()) == [3, 3, 4]
-    assert got.columns == [c for c in docs.columns if c != "shard"] + ["shard", "slot"]
+    assert got.columns == [c for c in same.columns if c != "shard"] + ["shard", "slot"]
+    assert {r.rank for r in got.collect()} == {"kept"}
     assert curve_shards(docs.limit(0), ["lang", "source", "n_chars"], 3, "doc_id").count() == 0
 
 

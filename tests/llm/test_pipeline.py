@@ -38,3 +38,12 @@ def test_what_each_stage_drops(spark):
     kept = {x.doc_id for x in corpus_pipeline.run(spark, folder).select("doc_id").collect()}
     assert {0, *range(len(texts) - 40, len(texts))} <= kept
     assert not {1, 2, 3, 4, *range(len(texts) - 52, len(texts) - 40)} & kept
+
+
+def test_contaminated_documents_without_an_id_go(spark):
+    r = random.Random(5)
+    item, folder = prose(r, 30), run_dir(spark, "test-tables")
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = table(spark, [prose(r, 60), item])
+    docs = stage(docs.selectExpr("nullif(doc_id, 1L) AS doc_id", *docs.columns[1:]), "test-documents")
+    assert [x.doc_id for x in corpus_pipeline.clean_of_benchmarks(spark, docs, folder).collect()] == [0]
