@@ -27,6 +27,10 @@ SYMBOLS = np.isin(np.arange(256), list(b"#$%&*+<=>@[\\]^_`{|}~!"))
 CAPITALS = np.isin(np.arange(256), range(65, 91))
 SMALL = np.isin(np.arange(256), range(97, 123))
 BITS = 20
+#: Lengths in bytes of the beginnings of words that are features where one in OFTEN words has them. Inflected and compound
+#: words share them, and in a long text nearly all occur once.
+HEADS = (4, 5, 6, 7)
+OFTEN = 64
 #: Votes.
 KEEP, SILENT, REJECT = 0, 1, 2
 #: Texts without a hand-made label that a labeller rejects.
@@ -66,12 +70,19 @@ def _codes(words: tuple[str, ...]) -> np.ndarray:
 
 
 def _features(words: Words, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words, first six bytes of words, and rejecting labellers of each text, and where each text's begin."""
-    head = fingerprints(words.data, words.start, np.minimum(words.end, words.start + 6)) ^ np.uint64(0x5555)
-    doc = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first)).astype(np.int64)
+    """Hashed words, frequent beginnings of words, and rejecting labellers of each text, and where each text's begin."""
+    n = np.diff(words.first)
+    doc = np.repeat(np.arange(len(n)), n).astype(np.int64)
+
+    def of(text: np.ndarray, code: np.ndarray) -> np.ndarray:
+        return text << BITS | (code >> np.uint64(64 - BITS)).astype(np.int64)
+
     text, labeller = np.nonzero(_votes(words, texts))
-    code = np.concatenate([words.code, head, _codes(LABELLERS)[labeller] ^ np.uint64(1 << 63)]) >> np.uint64(64 - BITS)
-    both = np.unique(np.concatenate([doc, doc, text]) << BITS | code.astype(np.int64))
+    found = [of(doc, words.code), of(text, _codes(LABELLERS)[labeller] ^ np.uint64(1 << 63))]
+    for size in HEADS:
+        head, times = np.unique(of(doc, fingerprints(words.data, words.start, np.minimum(words.end, words.start + size)) ^ np.uint64(1 << 62)), return_counts=True)
+        found.append(head[times * OFTEN >= n[head >> BITS]])
+    both = np.unique(np.concatenate(found))
     return (both & (1 << BITS) - 1).astype(np.int32), np.searchsorted(both >> BITS, np.arange(len(words.first)))
 
 

@@ -32,6 +32,9 @@ def test_held_out_documents(spark):
     assert len(good) > 500 and sum(good) <= 0.01 * len(good)
     assert np.mean([x.bad for x in rows if x.quality == 0]) > 0.95
     assert np.mean([x.bad for x in rows if x.reject and x.lang == "en"]) > 0.95
+    abuse = {lang: [x.bad for x in rows if x.reject and x.quality == 1 and x.lang == lang] for lang in ("de", "es", "fr")}
+    assert np.mean(sum(abuse.values(), [])) > 0.5
+    assert all(np.mean(found) > 1 / 3 for found in abuse.values())  # some languages have few labelled cases to learn from
 
 
 def test_abuse_is_learnt_from_labels_and_odd_texts_stay(spark):
@@ -56,6 +59,21 @@ def test_few_labels_in_a_large_corpus_all_teach(spark):
     assert [x.bad for x in judged] == ["grumbok" in x.text for x in judged]
 
 
+def test_stems_that_long_clean_texts_hold_by_chance(spark):
+    # The abusive stem is made up for the test. Each clean text has it once.
+    r = random.Random(7)
+
+    def compound() -> str:
+        return "grumbok" + "".join(r.choices("abcdefgh", k=5))
+
+    texts = [f"{prose(r, 150)} {compound()} {prose(r, 150)}" for _ in range(400)]
+    texts += [" ".join(f"{prose(r, 25)} {compound()}" for _ in range(5)) for _ in range(100)]
+    docs = table(spark, texts)
+    labels = docs.where("doc_id % 2 = 0").select("doc_id", (F.col("doc_id") >= 400).alias("reject"))
+    judged = docs.select("doc_id", (fit(docs, labels).likelihood("text") > 0.5).alias("bad")).collect()
+    assert all(x.bad == (x.doc_id >= 400) for x in judged)
+
+
 def test_odd_tables(spark):
     docs = table(spark, ["one two", None])
     for known in (docs, docs.limit(0), docs.union(docs)):
