@@ -185,6 +185,20 @@ def _look_up(code: np.ndarray, values: np.ndarray):
     return run
 
 
+def _most_frequent(table: DataFrame, most: int) -> DataFrame:
+    """The rows of the words that occur most often ``everywhere``, at most ``most`` of them.
+
+    Words are counted by steps of their frequency, so no task and not Spark's driver ever holds more rows than that."""
+    step = F.floor(8 * F.log2("everywhere"))
+    total, least = 0, None
+    for r in table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += r["count"]
+        if total > most:
+            break
+        least = r["step"]
+    return table.where(F.lit(False) if least is None else step >= least)
+
+
 def document_scores(docs: DataFrame, held_out: Column, path: str, key: str = "doc_id", text: str = "text", frequent: int = 1 << 17) -> DataFrame:
     """One row per row of ``docs``: ``key``, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -211,7 +225,7 @@ def document_scores(docs: DataFrame, held_out: Column, path: str, key: str = "do
                 ["code", "everywhere", "known", "base", "score"])
 
     table = stage(counts.mapInArrow(score, "code bigint, everywhere bigint, known double, base double, score double"), "word-scores")
-    top = table.orderBy(F.desc("everywhere"), "code").limit(frequent).drop("everywhere").toPandas()
+    top = _most_frequent(table, frequent).drop("everywhere").toPandas()
     code = top["code"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(code)
     values = top[["known", "base", "score"]].to_numpy(float)[order].T.copy()
