@@ -540,17 +540,20 @@ def approx_code_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streaming
 def streaming_load_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Ingest the feed as a stream into the cleaned table; restartable from its checkpoint."""
-    out = out or run_dir(spark, "streaming_transactions")
-    q = feed.ingest(feed.stream_raw(spark, table_path(data_dir, "card_tx")), f"{out}/table", f"{out}/checkpoint")
-    q.awaitTermination()
+    """Ingest the feed as a stream into the cleaned table in ``out``, by default a folder kept for this feed.
+
+    A later call goes on where the last one stopped and reads only files that have arrived since."""
+    table = table_path(data_dir, "card_tx")
+    out = out or stable_dir(spark, "streaming_transactions", feed.feed_key(spark, table))
+    feed.ingest(feed.stream_raw(spark, table), f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return feed.read_ingested(spark, f"{out}/table")
 
 
 def streaming_activity_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Running per-customer activity profile kept by a stateful stream in update mode."""
-    out = out or run_dir(spark, "streaming_activity")
-    q = feed.track_activity(feed.stream_raw(spark, table_path(data_dir, "card_tx")), f"{out}/profile",
-                            f"{out}/checkpoint")
-    q.awaitTermination()
+    """Running per-customer activity profile in ``out``, by default a folder kept for this feed.
+
+    A stateful stream keeps it in update mode; a later call goes on where the last one stopped."""
+    table = table_path(data_dir, "card_tx")
+    out = out or stable_dir(spark, "streaming_activity", feed.feed_key(spark, table))
+    feed.track_activity(feed.stream_raw(spark, table), f"{out}/profile", f"{out}/checkpoint").awaitTermination()
     return feed.read_activity(spark, f"{out}/profile")
