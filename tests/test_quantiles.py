@@ -3,13 +3,15 @@ Spark's own ``percentile``, on small made-up groups with odd values."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.operators.quantiles import exact_quantiles, log_bucket, quantiles_of
+from cardpulse.operators import sequences
+from cardpulse.operators.quantiles import exact_quantiles, log_bucket, quantiles_by_size, quantiles_of
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
 
@@ -116,3 +118,15 @@ def test_random_groups_match_brute_force(spark):
             assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=0.0) or a == b for a, b in zip(got[k], want)), k
 
     check()
+
+
+@pytest.mark.parametrize("large", [[], [1], [1, 2, 3]])
+def test_few_large_customers_are_ordered_apart_with_equal_results(spark, large):
+    rows = [(1 + i % 3, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i * i % 977), float(i * 37 % 101 - 50)) for i in range(300)]
+    tx = spark.createDataFrame([*rows, (4, None, None)], "customer_id bigint, tr_datetime timestamp_ntz, amount double")
+    specs = {"q": (F.col("amount"), [0.25, 0.5, 0.75]), "neg": (F.when(F.col("amount") < 0, F.col("amount")), [0.5])}
+    want = {r.customer_id: (r.q, r.neg) for r in quantiles_of(tx, ["customer_id"], specs).collect()}
+    got = {r.customer_id: (r.q, r.neg) for r in quantiles_by_size(tx, ["customer_id"], specs, "customer_id", large).collect()}
+    assert {k: v for k, v in got.items() if v != (None, None)} == want and len(want) == 3
+    gaps, known = ({r[0]: r[1:] for r in sequences.gap_features(tx, large=x).collect()} for x in (large, None))
+    assert gaps.keys() == known.keys() and all(gaps[k] == pytest.approx(known[k]) for k in known)
