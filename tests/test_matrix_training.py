@@ -131,3 +131,19 @@ def test_few_scans_of_the_transactions(spark, sf0001):
     m.write.format("noop").mode("overwrite").save()
     plan = m._jdf.queryExecution().explainString(m._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
     assert 0 < plan.count("staged_transactions") <= 8
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().toString()
+
+
+def test_returned_features_are_written_once(spark, sf0001):
+    for table in (jobs.build_feature_matrix(spark, sf0001), jobs.select_features(spark, sf0001)):
+        assert "Join" not in plan_of(table) and table.count() == jobs.labels(spark, sf0001).count()
+
+
+def test_fits_read_assembled_vectors(spark):
+    m = spark.createDataFrame([(1, 0, 2.0, 3.0), (2, 1, 4.0, 5.0)], "customer_id bigint, gender int, a double, b double")
+    data = training.assembled(m, ["b", "a"], "customer_id")
+    assert "UDF" not in plan_of(data)
+    assert {r.customer_id: (r.gender, *r.features.toArray()) for r in data.collect()} == {1: (0, 3.0, 2.0), 2: (1, 5.0, 4.0)}
