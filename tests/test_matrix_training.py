@@ -133,6 +133,18 @@ def test_few_scans_of_the_transactions(spark, sf0001):
     assert 0 < plan.count("staged_transactions") <= 8
 
 
+def test_sums_over_all_rows_are_compiled(spark, sf0001):
+    tx, scores, schema = jobs.feature_inputs(spark, sf0001)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else a plan shows what is compiled only once it has run
+    try:
+        plan = feature_matrix.entity_block(tx, scores, schema, FeatureConfig(), [])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sums = [line for line in plan.splitlines() if " HashAggregate(" in line]
+    assert sums and all("*(" in line for line in sums)
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().toString()
 
