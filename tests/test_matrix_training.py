@@ -159,3 +159,10 @@ def test_fits_read_assembled_vectors(spark):
     data = training.assembled(m, ["b", "a"], "customer_id")
     assert "UDF" not in plan_of(data)
     assert {r.customer_id: (r.gender, *r.features.toArray()) for r in data.collect()} == {1: (0, 3.0, 2.0), 2: (1, 5.0, 4.0)}
+
+
+def test_a_fit_has_no_more_tasks_than_pay(spark):
+    assert [training.fit_partitions(rows, 12) for rows in (0, 8_000, 34_000, 400_000, 2_000_000)] == [1, 1, 5, 12, 20]
+    m = spark.range(0, 60, 1, 6).selectExpr("id AS customer_id", "CAST(id % 2 AS INT) AS gender", "CAST(id AS DOUBLE) AS a")
+    data = training.assembled(m, ["a"], "customer_id")
+    assert data.rdd.getNumPartitions() == 1 and data.count() == 60
