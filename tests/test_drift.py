@@ -59,3 +59,18 @@ def test_train_has_no_shift(matrix):
 def test_shifted_split_stands_out(matrix):
     r = {x["split"]: x["mean_shift"] for x in feature_drift(matrix, ["a"]).collect()}
     assert r["test"] > 1.0 > abs(r["val"])
+
+
+def test_only_values_near_a_quartile_are_counted_one_by_one(spark, matrix):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = feature_drift(matrix, ["a", "b"])._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    by_value = [i for i, line in enumerate(plan) if "Aggregate(keys=" in line and "_v#" in line.split("functions=")[0]]
+    depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in plan]
+    assert by_value
+    for i in by_value:
+        end = next((j for j in range(i + 1, len(plan)) if depth[j] < depth[i] - 3), len(plan))
+        assert any("BroadcastHashJoin" in line for line in plan[i:end])
