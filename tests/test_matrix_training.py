@@ -150,7 +150,7 @@ def plan_of(df) -> str:
 
 
 def test_returned_features_are_written_once(spark, sf0001):
-    for table in (jobs.build_feature_matrix(spark, sf0001), jobs.select_features(spark, sf0001)):
+    for table in (jobs.build_feature_matrix(spark, sf0001), jobs.select_features(spark, sf0001), jobs.assemble_features(spark, sf0001)):
         assert "Join" not in plan_of(table) and table.count() == jobs.labels(spark, sf0001).count()
 
 
