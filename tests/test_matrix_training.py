@@ -166,3 +166,10 @@ def test_a_fit_has_no_more_tasks_than_pay(spark):
     m = spark.range(0, 60, 1, 6).selectExpr("id AS customer_id", "CAST(id % 2 AS INT) AS gender", "CAST(id AS DOUBLE) AS a")
     data = training.assembled(m, ["a"], "customer_id")
     assert data.rdd.getNumPartitions() == 1 and data.count() == 60
+
+
+def test_fits_at_once_share_the_cores(spark):
+    rows = 3 * training.ROWS_PER_TASK
+    m = spark.range(0, rows, 1, 6).selectExpr("id AS customer_id", "CAST(id % 2 AS INT) AS gender", "CAST(id AS DOUBLE) AS a")
+    assert spark.sparkContext.defaultParallelism == 4
+    assert [training.assembled(m, ["a"], fits=n).rdd.getNumPartitions() for n in (1, 2, 5)] == [3, 2, 1]
