@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cardpulse.operators import categories
 from cardpulse.plans import jobs
 from cardpulse.sqlref import reference_sql
 from tests.frames import assert_frames_match, to_pandas
@@ -69,3 +70,11 @@ def test_validating_jobs_fail_on_conflicting_customers(spark, odd_dir, name):
     # The odd table gives some customers two labels or two splits.
     with pytest.raises(Exception, match="conflicting"):
         getattr(jobs, name)(spark, odd_dir).collect()
+
+
+def test_entropy_adds_up_the_counts_once(spark):
+    grain = spark.createDataFrame([(1, 10, 3), (1, 11, 1), (2, 10, 5)], "customer_id bigint, mcc_code int, n_rows bigint")
+    found = categories.entropy_from_grain(grain, "entropy")
+    assert {r.customer_id: r.entropy for r in found.collect()} == pytest.approx({1: 0.8112781, 2: 0.0}, abs=1e-6)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" aggregate(") + plan.count("-aggregate(") + plan.count("(aggregate(") == 1
